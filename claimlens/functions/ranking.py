@@ -27,21 +27,35 @@ def rank_small(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Da
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """1-based ranks over every row of ``df`` in ``order`` (a total order), distributed."""
+def rank_within(df: DataFrame, groups: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based ranks in ``order`` inside each group of ``groups`` (empty: one global order).
+
+    ``order`` must make rows unique within a group.  The rows are
+    range-partitioned on (groups, order), numbered inside each partition, and
+    shifted by the row counts of the same group in earlier partitions.  A hot
+    group is spread over many partitions instead of landing in one task.
+    """
     cols = df.columns
-    ordered = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    full = [F.col(g) for g in groups] + list(order)
+    ordered = df.repartitionByRange(*full).withColumn("_part", F.spark_partition_id())
     numbered = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+        "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
     )
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        F.col("_part").alias("_o_part"),
+        *[F.col(g).alias(f"_o_{g}") for g in groups],
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    return numbered.join(F.broadcast(offsets), "_part").select(
+    cond = F.col("_part") == F.col("_o_part")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    return numbered.join(offsets, cond).select(
         *cols, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col)
     )
+
+
+def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """1-based ranks over every row of ``df`` in ``order`` (a total order), distributed."""
+    return rank_within(df, [], order, rank_col)

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.operators import detectors as dt
 from claimlens.plans import analysis as an
 from claimlens.plans import reports as rp
 from claimlens.sources import claims as cl
@@ -202,3 +203,74 @@ def run_provider_fraud_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_detection_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return rp.detection_quality(complete(spark, base_dir))
+
+
+# ---------------------------------------------------------------- detectors
+
+
+def _dim(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return read_table(spark, base_dir, name)
+
+
+def run_duplicate_billing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.duplicate_billing(claims(spark, base_dir))
+
+
+def run_inflated_charges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.inflated_charges(claims(spark, base_dir))
+
+
+def run_inflated_charges_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.inflated_charges_approx(claims(spark, base_dir))
+
+
+def run_provider_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.provider_outliers(claims(spark, base_dir))
+
+
+def run_provider_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.provider_history(complete(spark, base_dir))
+
+
+def run_multi_location_claimants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.multi_location_claimants(claims(spark, base_dir))
+
+
+def run_geographic_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.geographic_mismatch(claims(spark, base_dir))
+
+
+def run_rare_code_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.rare_code_pairs(claims(spark, base_dir))
+
+
+def run_off_hours_billing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.off_hours_billing(claims(spark, base_dir), _dim(spark, base_dir, "holidays"))
+
+
+def run_provider_screening(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.provider_screening(
+        claims(spark, base_dir), _dim(spark, base_dir, "providers"), _dim(spark, base_dir, "provider_exclusions")
+    )
+
+
+def run_provider_shopping(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.provider_shopping(claims(spark, base_dir))
+
+
+def _flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.combined_flags(
+        claims(spark, base_dir),
+        complete(spark, base_dir),
+        _dim(spark, base_dir, "holidays"),
+        _dim(spark, base_dir, "providers"),
+        _dim(spark, base_dir, "provider_exclusions"),
+    )
+
+
+def run_run_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store_table(_flags(spark, base_dir), "claim_flags")
+
+
+def run_detector_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dt.detector_summary(_flags(spark, base_dir), claims(spark, base_dir))

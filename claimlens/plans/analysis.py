@@ -24,7 +24,8 @@ TASKS = ("classify", "extract", "explain")
 
 NO_EXPLANATION = "No explanation available"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+def empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def chosen_replies(replies: DataFrame, origin: str, key: Column | None = None) -> DataFrame:
@@ -89,13 +90,13 @@ def analysis_from_replies(replies: DataFrame, now: _dt.datetime = DEFAULT_NOW) -
         F.when(c_ok, F.col("classify_fraud_probability")).otherwise(F.lit(0.0)).alias("fraud_probability"),
         F.when(c_ok, F.col("classify_fraud_type")).otherwise(F.lit("Unknown")).alias("fraud_type"),
         F.when(c_ok, F.col("classify_confidence")).otherwise(F.lit(0.0)).alias("classification_confidence"),
-        F.when(x_ok, F.col("extract_red_flags")).otherwise(EMPTY_STRINGS).alias("red_flags"),
-        F.when(x_ok, F.col("extract_suspicious_patterns")).otherwise(EMPTY_STRINGS).alias("suspicious_patterns"),
+        F.when(x_ok, F.col("extract_red_flags")).otherwise(empty_strings()).alias("red_flags"),
+        F.when(x_ok, F.col("extract_suspicious_patterns")).otherwise(empty_strings()).alias("suspicious_patterns"),
         F.when(x_ok, F.col("extract_risk_score")).otherwise(F.lit(0.0)).alias("risk_score"),
-        F.when(x_ok, F.col("extract_affected_entities")).otherwise(EMPTY_STRINGS).alias("affected_entities"),
+        F.when(x_ok, F.col("extract_affected_entities")).otherwise(empty_strings()).alias("affected_entities"),
         F.when(e_ok, F.col("explain_explanation")).otherwise(F.lit(NO_EXPLANATION)).alias("explanation"),
-        F.when(e_ok, F.col("explain_evidence")).otherwise(EMPTY_STRINGS).alias("evidence"),
-        F.when(e_ok, F.col("explain_recommendations")).otherwise(EMPTY_STRINGS).alias("recommendations"),
+        F.when(e_ok, F.col("explain_evidence")).otherwise(empty_strings()).alias("evidence"),
+        F.when(e_ok, F.col("explain_recommendations")).otherwise(empty_strings()).alias("recommendations"),
         F.when(~c_ok, F.lit("failed"))
         .when(x_ok & F.col("explain_valid"), F.lit("complete"))
         .otherwise(F.lit("partial"))

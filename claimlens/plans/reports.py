@@ -402,3 +402,97 @@ def knowledge_base_stats(chunks: DataFrame) -> DataFrame:
         F.min("char_count").cast("int").alias("min_chunk_size"),
         F.max("char_count").cast("int").alias("max_chunk_size"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  Each
+# statement restates what its report returns; tests compare the two.
+
+_DISTINCT_CLAIMS = "(SELECT DISTINCT ON (claim_id) * FROM claims)"
+_CENTS = "CAST(round(claim_amount * 100) AS BIGINT)"
+
+
+def _mean_cents_sql(filter_sql: str = "TRUE") -> str:
+    s = f"sum({_CENTS}) FILTER (WHERE {filter_sql})"
+    n = f"count(*) FILTER (WHERE {filter_sql})"
+    return f"CASE WHEN {n} > 0 THEN CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DOUBLE) / 100 END"
+
+
+def _pct_sql(part: str, total: str) -> str:
+    return f"CASE WHEN {total} > 0 THEN CAST((20000 * {part} + {total}) // (2 * {total}) AS DOUBLE) / 100 END"
+
+
+CLAIMS_PROFILE_SQL = f"""
+SELECT count(*) AS total_claims,
+       count(*) FILTER (WHERE is_fraud) AS fraud_claims,
+       count(*) FILTER (WHERE NOT is_fraud) AS legit_claims,
+       {_mean_cents_sql()} AS avg_amount,
+       {_mean_cents_sql('is_fraud')} AS avg_fraud_amount,
+       {_mean_cents_sql('NOT is_fraud')} AS avg_legit_amount
+FROM {_DISTINCT_CLAIMS}
+"""
+
+CLAIMS_KPIS_SQL = f"""
+SELECT count(*) AS total_claims,
+       count(*) FILTER (WHERE is_fraud) AS fraud_claims,
+       {_pct_sql('count(*) FILTER (WHERE is_fraud)', 'count(*)')} AS fraud_rate,
+       {_mean_cents_sql()} AS avg_claim_amount,
+       CAST(coalesce(sum({_CENTS}) FILTER (WHERE is_fraud), 0) AS DOUBLE) / 100 AS total_fraud_amount
+FROM {_DISTINCT_CLAIMS}
+"""
+
+FRAUD_RATE_BY_CLAIM_TYPE_SQL = f"""
+WITH t AS (
+  SELECT claim_type, count(*) AS total_claims, count(*) FILTER (WHERE is_fraud) AS fraud_claims
+  FROM {_DISTINCT_CLAIMS} GROUP BY claim_type
+), r AS (SELECT *, {_pct_sql('fraud_claims', 'total_claims')} AS fraud_rate_pct FROM t)
+SELECT claim_type, total_claims, fraud_claims, fraud_rate_pct,
+       CAST(row_number() OVER (ORDER BY fraud_rate_pct DESC, claim_type) AS INTEGER) AS rank
+FROM r
+"""
+
+AMOUNT_BY_CLAIM_TYPE_SQL = f"""
+SELECT claim_type, count(*) AS total_claims,
+       {_mean_cents_sql()} AS avg_amount,
+       {_mean_cents_sql('is_fraud')} AS avg_fraud_amount,
+       {_mean_cents_sql('NOT is_fraud')} AS avg_legit_amount
+FROM {_DISTINCT_CLAIMS} GROUP BY claim_type
+"""
+
+AMOUNT_DISTRIBUTION_SQL = f"""
+SELECT CAST(floor(claim_amount / 5000.0) * 5000.0 AS DOUBLE) AS bin_start,
+       count(*) AS claims, count(*) FILTER (WHERE is_fraud) AS fraud_claims
+FROM {_DISTINCT_CLAIMS} GROUP BY 1
+"""
+
+MONTHLY_FRAUD_AMOUNTS_SQL = f"""
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', claim_date) AS DATE)) AS DATE) AS month,
+       claim_type AS group_value,
+       count(*) AS fraud_claims,
+       CAST(sum({_CENTS}) AS DOUBLE) / 100 AS fraud_amount
+FROM {_DISTINCT_CLAIMS} WHERE is_fraud GROUP BY 1, 2
+"""
+
+CLAIMS_BY_LABEL_SQL = f"""
+SELECT claim_id, claim_type, claim_amount, fraud_type, claim_text, fraud_indicators
+FROM {_DISTINCT_CLAIMS} WHERE is_fraud ORDER BY claim_id
+"""
+
+LOOKUP_CLAIMS_SQL = f"""
+SELECT claim_id, claim_amount, claim_date, claim_type, claim_text, is_fraud
+FROM {_DISTINCT_CLAIMS}
+WHERE claim_id IN (SELECT claim_id FROM search_queries WHERE claim_id IS NOT NULL)
+"""
+
+RECENT_CLAIMS_SQL = f"""
+SELECT claim_id, CAST(row_number() OVER (ORDER BY claim_date DESC, claim_id) AS INTEGER) AS rank,
+       claim_date, claim_type, claim_amount, is_fraud
+FROM {_DISTINCT_CLAIMS} ORDER BY claim_date DESC, claim_id LIMIT 10
+"""
+
+HIGH_VALUE_FRAUD_SQL = f"""
+SELECT claim_id, CAST(row_number() OVER (ORDER BY claim_amount DESC, claim_id) AS INTEGER) AS rank,
+       claim_amount, claim_type, fraud_type
+FROM {_DISTINCT_CLAIMS} WHERE is_fraud AND claim_amount > 30000
+ORDER BY claim_amount DESC, claim_id LIMIT 10
+"""
