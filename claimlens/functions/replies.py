@@ -155,3 +155,88 @@ def parse_model_replies(replies: DataFrame) -> DataFrame:
     return parsed.select(
         "call_id", "claim_id", "task", "valid", "reason", *[name for name, _ in PARSED_FIELDS]
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB).  ``reply_checks_sql`` parses a reply column of a
+# relation and adds ``reason`` plus the typed fields; PARSE_MODEL_REPLIES_SQL
+# applies it to the de-duplicated reply log.
+
+_WS_SQL = "||".join(f"chr({ord(c)})" for c in WHITESPACE)
+_FENCE_SQL = _FENCE.replace("'", "''")
+
+
+def _kind_sql(body: str, name: str, kind: str) -> str:
+    t = f"json_type({body}, '$.{name}')"
+    if kind == "boolean":
+        return f"coalesce({t} = 'BOOLEAN', false)"
+    if kind == "string":
+        return f"coalesce({t} = 'VARCHAR', false)"
+    if kind == "number":
+        return f"coalesce({t} IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT'), false)"
+    return (
+        f"coalesce({t} = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+        f"json_type({body}, '$.{name}[*]'), lambda x: x = 'VARCHAR')), true), false)"
+    )
+
+
+def _reason_sql(task: str, reply: str, body: str, is_obj: str) -> str:
+    fields = TASK_FIELDS[task]
+    missing = " OR ".join(f"json_type({body}, '$.{n}') IS NULL" for n, _ in fields)
+    wrong = " OR ".join(f"NOT {_kind_sql(body, n, k)}" for n, k in fields)
+    rng = " OR ".join(
+        f"coalesce(TRY_CAST(json_extract({body}, '$.{n}') AS DOUBLE) NOT BETWEEN 0 AND 1, false)"
+        for n, _ in fields if n in UNIT_FIELDS
+    ) or "false"
+    return (
+        f"CASE WHEN {reply} IS NULL THEN 'call_error' WHEN NOT {is_obj} THEN 'not_json' "
+        f"WHEN {missing} THEN 'missing_field' WHEN {wrong} THEN 'wrong_type' "
+        f"WHEN {rng} THEN 'out_of_range' END"
+    )
+
+
+def _field_sql(body: str, name: str, kind: str) -> str:
+    if kind == "boolean":
+        return f"CAST(json_extract({body}, '$.{name}') AS BOOLEAN)"
+    if kind == "number":
+        return f"CAST(json_extract({body}, '$.{name}') AS DOUBLE)"
+    if kind == "string":
+        return f"json_extract_string({body}, '$.{name}')"
+    return f"CAST(json_extract_string({body}, '$.{name}[*]') AS VARCHAR[])"
+
+
+def reply_checks_sql(source: str, reply: str, task_sql: str | None, keep: str) -> str:
+    """SQL selecting ``keep``, ``valid``, ``reason`` and typed fields of ``reply`` from ``source``.
+
+    ``task_sql`` is a task name literal's value, or None to read the ``task`` column.
+    """
+    trimmed = f"trim({reply}, {_WS_SQL})"
+    body = (
+        f"CASE WHEN starts_with({trimmed}, '```') AND regexp_matches({trimmed}, '{_FENCE_SQL}') "
+        f"THEN trim(regexp_extract({trimmed}, '{_FENCE_SQL}', 1), {_WS_SQL}) ELSE {trimmed} END"
+    )
+    is_obj = "coalesce(json_type(_j) = 'OBJECT', false)"
+    if task_sql is not None:
+        reason = _reason_sql(task_sql, reply, "_j", is_obj)
+        names = [(n, k, task_sql) for n, k in TASK_FIELDS[task_sql]]
+    else:
+        reason = "CASE " + " ".join(
+            f"WHEN task = '{t}' THEN ({_reason_sql(t, reply, '_j', is_obj)})" for t in TASK_FIELDS
+        ) + " END"
+        names = [(n, k, t) for t, fs in TASK_FIELDS.items() for n, k in fs]
+    fields = ", ".join(
+        f"CASE WHEN _reason IS NULL AND {'TRUE' if task_sql else f'task = ' + repr(t)} "
+        f"THEN {_field_sql('_j', n, k)} END AS {n}"
+        for n, k, t in names
+    )
+    return (
+        f"SELECT {keep}, _reason IS NULL AS valid, _reason AS reason, {fields} FROM ("
+        f"SELECT *, {reason} AS _reason FROM ("
+        f"SELECT *, CASE WHEN starts_with(_body, '{{') AND ends_with(_body, '}}') AND coalesce(json_valid(_body), false) "
+        f"THEN _body END AS _j FROM (SELECT *, {body} AS _body FROM {source}) _b) _c) _r"
+    )
+
+
+PARSE_MODEL_REPLIES_SQL = reply_checks_sql(
+    "(SELECT DISTINCT ON (call_id) * FROM model_replies)", "reply", None, "call_id, claim_id, task"
+)

@@ -377,3 +377,137 @@ def detector_summary(flags: DataFrame, claims: DataFrame) -> DataFrame:
     return agg.withColumn(
         "share_true_fraud_pct", F.col("true_fraud_claims") * F.lit(100.0) / F.col("flagged_claims")
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_C = "(SELECT DISTINCT ON (claim_id) * FROM claims)"
+_UTC_DATE = "CAST(timezone('UTC', claim_date) AS DATE)"
+_STRIP = r"regexp_replace({x}, '^[\s\x{{a0}}]+|[\s\x{{a0}}]+$', '', 'g')"
+
+
+def _loc_sql(x: str) -> str:
+    return f"nullif(upper({_STRIP.format(x=x)}), '')"
+
+
+DUPLICATE_BILLING_SQL = f"""
+WITH m AS (
+  SELECT claim_id, claim_date, claimant_info.member_id AS m, provider_info.provider_id AS p,
+         claim_amount AS a, diagnosis_codes AS codes
+  FROM {_C}
+  WHERE claimant_info.member_id IS NOT NULL AND provider_info.provider_id IS NOT NULL
+    AND claim_amount IS NOT NULL AND diagnosis_codes IS NOT NULL
+), o AS (
+  SELECT *, lag(claim_id) OVER w AS prev_id, lag(claim_date) OVER w AS prev_date
+  FROM m WINDOW w AS (PARTITION BY m, p, a, codes ORDER BY claim_date, claim_id)
+)
+SELECT claim_id, 'duplicate_billing' AS rule,
+       'repeats claim ' || prev_id || ' with the same member, provider, amount and codes' AS evidence,
+       prev_id AS matched_claim_id
+FROM o WHERE prev_id IS NOT NULL AND epoch_us(claim_date) - epoch_us(prev_date) <= CAST(24 * 3600 AS BIGINT) * 1000000
+"""
+
+INFLATED_CHARGES_SQL = f"""
+WITH d AS (SELECT claim_id, claim_type, claim_amount FROM {_C}),
+t AS (SELECT claim_type, quantile_cont(claim_amount, 0.5) AS typical_amount FROM d GROUP BY claim_type)
+SELECT claim_id, 'inflated_charges' AS rule,
+       'amount above 2.0 times the typical ' || claim_type || ' amount' AS evidence,
+       claim_amount, typical_amount
+FROM d JOIN t USING (claim_type) WHERE claim_amount > 2.0 * typical_amount
+"""
+
+PROVIDER_OUTLIERS_SQL = f"""
+WITH d AS (
+  SELECT claim_id, provider_info.provider_id AS provider_id, provider_info.specialty AS specialty FROM {_C}
+  WHERE provider_info.provider_id IS NOT NULL AND provider_info.specialty IS NOT NULL
+), v AS (SELECT specialty, provider_id, count(*) AS provider_claims FROM d GROUP BY ALL),
+s AS (SELECT specialty, avg(provider_claims) AS peer_mean, stddev_pop(provider_claims) AS sd, count(*) AS peers
+      FROM v GROUP BY ALL)
+SELECT d.claim_id, 'provider_outlier' AS rule,
+       'provider ' || v.provider_id || ' billed ' || v.provider_claims || ' ' || v.specialty || ' claims' AS evidence,
+       v.provider_id, v.provider_claims, s.peer_mean
+FROM d JOIN v USING (specialty, provider_id) JOIN s USING (specialty)
+WHERE s.peers > 1 AND s.sd > 0 AND v.provider_claims > s.peer_mean + 3.0 * s.sd
+"""
+
+MULTI_LOCATION_CLAIMANTS_SQL = f"""
+WITH d AS (
+  SELECT claim_id, claimant_info.member_id AS member_id, {_UTC_DATE} AS day,
+         {_loc_sql('provider_info.location')} AS loc
+  FROM {_C} WHERE claimant_info.member_id IS NOT NULL
+), h AS (
+  SELECT member_id, day, count(DISTINCT loc) AS locations FROM d GROUP BY ALL HAVING count(DISTINCT loc) >= 2
+)
+SELECT claim_id, 'multi_location' AS rule,
+       'member ' || member_id || ' served in ' || locations || ' states on ' || CAST(day AS VARCHAR) AS evidence,
+       member_id, CAST(locations AS INTEGER) AS locations
+FROM d JOIN h USING (member_id, day) WHERE loc IS NOT NULL
+"""
+
+GEOGRAPHIC_MISMATCH_SQL = f"""
+WITH d AS (
+  SELECT claim_id, {_loc_sql('claimant_info.location')} AS claimant_location,
+         {_loc_sql('provider_info.location')} AS provider_location
+  FROM {_C}
+)
+SELECT claim_id, 'geographic_mismatch' AS rule,
+       'member in ' || claimant_location || ', provider in ' || provider_location AS evidence,
+       claimant_location, provider_location
+FROM d WHERE claimant_location IS NOT NULL AND provider_location IS NOT NULL AND claimant_location <> provider_location
+"""
+
+RARE_CODE_PAIRS_SQL = f"""
+WITH codes AS (
+  SELECT DISTINCT c.claim_id, t.x AS code FROM {_C} c, unnest(c.diagnosis_codes) AS t(x) WHERE t.x IS NOT NULL
+), pairs AS (
+  SELECT a.claim_id, a.code || '|' || b.code AS pair FROM codes a JOIN codes b ON a.claim_id = b.claim_id AND a.code < b.code
+), sup AS (SELECT pair, count(*) AS support FROM pairs GROUP BY pair),
+r AS (
+  SELECT p.claim_id, list_sort(list(p.pair)) AS rare_pairs FROM pairs p JOIN sup USING (pair)
+  WHERE support <= 1 GROUP BY p.claim_id
+)
+SELECT claim_id, 'rare_code_pair' AS rule, 'rare code pairs: ' || array_to_string(rare_pairs, ', ') AS evidence, rare_pairs
+FROM r
+"""
+
+OFF_HOURS_BILLING_SQL = f"""
+WITH d AS (SELECT claim_id, hour(timezone('UTC', claim_date)) AS h, {_UTC_DATE} AS day FROM {_C})
+SELECT claim_id, 'off_hours_billing' AS rule, 'billed at hour ' || h || ' UTC' AS evidence, 'off_hours' AS reason
+FROM d WHERE h < 7 OR h >= 19
+UNION ALL
+SELECT d.claim_id, 'off_hours_billing', 'billed on holiday ' || hl.name, 'holiday'
+FROM d JOIN (SELECT DISTINCT ON (holiday_date) * FROM holidays) hl ON hl.holiday_date = d.day
+"""
+
+PROVIDER_SCREENING_SQL = f"""
+WITH d AS (
+  SELECT claim_id, provider_info.provider_id AS provider_id, {_UTC_DATE} AS day
+  FROM {_C} WHERE provider_info.provider_id IS NOT NULL
+)
+SELECT claim_id, 'provider_screening' AS rule, 'provider ' || provider_id || ' is not registered' AS evidence,
+       'unregistered' AS reason
+FROM d WHERE NOT EXISTS (SELECT 1 FROM providers p WHERE p.provider_id = d.provider_id)
+UNION ALL
+SELECT DISTINCT d.claim_id, 'provider_screening', 'provider ' || d.provider_id || ' is excluded', 'excluded'
+FROM d JOIN provider_exclusions e ON e.provider_id = d.provider_id
+WHERE e.excluded_on <= d.day AND (e.reinstated_on IS NULL OR e.reinstated_on > d.day)
+"""
+
+PROVIDER_SHOPPING_SQL = f"""
+WITH d AS (
+  SELECT claim_id, claimant_info.member_id AS member_id, provider_info.provider_id AS provider_id, claim_date
+  FROM {_C}
+  WHERE claim_type = 'Prescription' AND claimant_info.member_id IS NOT NULL AND provider_info.provider_id IS NOT NULL
+), w AS (
+  SELECT a.claim_id, a.member_id, count(DISTINCT b.provider_id) AS providers
+  FROM d a JOIN d b ON a.member_id = b.member_id
+   AND epoch_us(b.claim_date) <= epoch_us(a.claim_date)
+   AND epoch_us(b.claim_date) > epoch_us(a.claim_date) - 90 * 86400 * CAST(1000000 AS BIGINT)
+  GROUP BY a.claim_id, a.member_id
+)
+SELECT claim_id, 'provider_shopping' AS rule,
+       'member ' || member_id || ' used ' || providers || ' prescribers in 90 days' AS evidence,
+       member_id, CAST(providers AS INTEGER) AS providers
+FROM w WHERE providers >= 8
+"""

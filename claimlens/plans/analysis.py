@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.defaults import DEFAULT_NOW
-from claimlens.functions.replies import with_parsed_reply
+from claimlens.functions.replies import reply_checks_sql, with_parsed_reply
 from claimlens.sources.claims import distinct_claims
 
 TASKS = ("classify", "extract", "explain")
@@ -166,3 +166,68 @@ def incremental_analyze(
     """New analysis rows for claims that ``existing`` lacks (the rows to append)."""
     fresh = analyze_claims(claims, replies, now)
     return fresh.join(existing.select("claim_id"), "claim_id", "left_anti")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB).  ANALYSIS_SQL is the analysis table for now =
+# 2025-01-01 00:00 UTC; COMPLETE_SQL joins it to the claims.
+
+def _task_sql(task: str) -> str:
+    return reply_checks_sql(f"(SELECT * FROM pick WHERE task = '{task}')", "reply", task, "claim_id")
+
+
+_ANALYSIS_CTES = f"""
+ids AS (
+  SELECT DISTINCT claim_id FROM model_replies
+  WHERE origin = 'analysis' AND claim_id IN (SELECT claim_id FROM claims)
+), pick AS (
+  SELECT claim_id, task, reply FROM (
+    SELECT *, row_number() OVER (PARTITION BY claim_id, task ORDER BY attempt, requested_at, call_id) AS rn
+    FROM model_replies WHERE origin = 'analysis' AND error IS NULL
+  ) WHERE rn = 1
+), cls AS ({_task_sql('classify')}),
+ext AS ({_task_sql('extract')}),
+exp AS ({_task_sql('explain')}),
+analysis AS (
+  SELECT ids.claim_id,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS analysis_timestamp,
+         CASE WHEN coalesce(cls.valid, false) THEN cls.is_fraudulent ELSE false END AS is_fraudulent,
+         CASE WHEN coalesce(cls.valid, false) THEN cls.fraud_probability ELSE 0.0 END AS fraud_probability,
+         CASE WHEN coalesce(cls.valid, false) THEN cls.fraud_type ELSE 'Unknown' END AS fraud_type,
+         CASE WHEN coalesce(cls.valid, false) THEN cls.confidence ELSE 0.0 END AS classification_confidence,
+         CASE WHEN coalesce(ext.valid, false) THEN ext.red_flags ELSE [] END AS red_flags,
+         CASE WHEN coalesce(ext.valid, false) THEN ext.suspicious_patterns ELSE [] END AS suspicious_patterns,
+         CASE WHEN coalesce(ext.valid, false) THEN ext.risk_score ELSE 0.0 END AS risk_score,
+         CASE WHEN coalesce(ext.valid, false) THEN ext.affected_entities ELSE [] END AS affected_entities,
+         CASE WHEN coalesce(cls.valid, false) AND coalesce(exp.valid, false) THEN exp.explanation
+              ELSE 'No explanation available' END AS explanation,
+         CASE WHEN coalesce(cls.valid, false) AND coalesce(exp.valid, false) THEN exp.evidence ELSE [] END AS evidence,
+         CASE WHEN coalesce(cls.valid, false) AND coalesce(exp.valid, false) THEN exp.recommendations ELSE [] END
+           AS recommendations,
+         CASE WHEN NOT coalesce(cls.valid, false) THEN 'failed'
+              WHEN coalesce(ext.valid, false) AND coalesce(exp.valid, false) THEN 'complete'
+              ELSE 'partial' END AS status
+  FROM ids LEFT JOIN cls USING (claim_id) LEFT JOIN ext USING (claim_id) LEFT JOIN exp USING (claim_id)
+)"""
+
+ANALYSIS_SQL = f"WITH {_ANALYSIS_CTES} SELECT * FROM analysis"
+
+WITH_COMPLETE = f"""WITH {_ANALYSIS_CTES}, complete AS (
+  SELECT c.claim_id, c.claim_date, c.claim_type, c.claim_amount, c.provider_info, c.claimant_info,
+         c.diagnosis_codes, c.treatment_description, c.claim_text,
+         c.is_fraud AS ground_truth_is_fraud, c.fraud_type AS ground_truth_fraud_type,
+         c.fraud_indicators AS ground_truth_indicators,
+         a.analysis_timestamp, a.is_fraudulent AS ai_detected_fraud, a.fraud_probability,
+         a.fraud_type AS ai_detected_fraud_type, a.classification_confidence, a.red_flags,
+         a.suspicious_patterns, a.risk_score, a.affected_entities, a.explanation, a.evidence, a.recommendations
+  FROM (SELECT DISTINCT ON (claim_id) * FROM claims) c LEFT JOIN analysis a USING (claim_id)
+)
+"""
+
+CLAIMS_COMPLETE_SQL = WITH_COMPLETE + "SELECT * FROM complete"
+
+UNANALYZED_CLAIMS_SQL = """
+SELECT claim_id, claim_date, claim_type, claim_amount, received_at
+FROM (SELECT DISTINCT ON (claim_id) * FROM claims) c
+WHERE NOT EXISTS (SELECT 1 FROM model_replies r WHERE r.origin = 'analysis' AND r.claim_id = c.claim_id)
+"""
