@@ -20,6 +20,7 @@ from claimlens.functions.replies import strip_text
 from claimlens.functions.timeparts import utc_date, utc_hour
 from claimlens.operators.windows import neighbour_row, prefix_sums
 from claimlens.sources.claims import distinct_claims
+from claimlens.plans.analysis import WITH_COMPLETE
 
 def _member():
     return F.col("claimant_info.member_id")
@@ -511,3 +512,21 @@ SELECT claim_id, 'provider_shopping' AS rule,
        member_id, CAST(providers AS INTEGER) AS providers
 FROM w WHERE providers >= 8
 """
+
+
+PROVIDER_HISTORY_SQL = WITH_COMPLETE + """
+, a AS (
+  SELECT claim_id, provider_info.provider_id AS provider_id, epoch_us(claim_date) AS t, ai_detected_fraud
+  FROM complete WHERE analysis_timestamp IS NOT NULL AND provider_info.provider_id IS NOT NULL
+), p AS (
+  SELECT claim_id, provider_id,
+         count(*) OVER w AS prior_claims,
+         count(*) FILTER (WHERE ai_detected_fraud) OVER w AS prior_flagged
+  FROM a WINDOW w AS (PARTITION BY provider_id ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT claim_id, 'provider_history' AS rule,
+       'provider ' || provider_id || ' had ' || prior_flagged || ' of ' || prior_claims || ' earlier claims detected'
+         AS evidence,
+       prior_claims, prior_flagged
+FROM p WHERE prior_claims >= 10 AND prior_flagged >= 0.2 * prior_claims
+"""

@@ -210,7 +210,9 @@ analysis AS (
   FROM ids LEFT JOIN cls USING (claim_id) LEFT JOIN ext USING (claim_id) LEFT JOIN exp USING (claim_id)
 )"""
 
-ANALYSIS_SQL = f"WITH {_ANALYSIS_CTES} SELECT * FROM analysis"
+WITH_ANALYSIS = f"WITH {_ANALYSIS_CTES}\n"
+
+ANALYSIS_SQL = WITH_ANALYSIS + "SELECT * FROM analysis"
 
 WITH_COMPLETE = f"""WITH {_ANALYSIS_CTES}, complete AS (
   SELECT c.claim_id, c.claim_date, c.claim_type, c.claim_amount, c.provider_info, c.claimant_info,

@@ -18,6 +18,7 @@ from claimlens.functions.exact import cents, rounded_mean_amount, rounded_mean_s
 from claimlens.functions.ranking import rank_all, rank_small, top_k
 from claimlens.functions.timeparts import utc_date, utc_month
 from claimlens.sources.claims import distinct_claims
+from claimlens.plans.analysis import WITH_ANALYSIS, WITH_COMPLETE
 
 
 def _count_if(cond: Column) -> Column:
@@ -496,3 +497,128 @@ SELECT claim_id, CAST(row_number() OVER (ORDER BY claim_amount DESC, claim_id) A
 FROM {_DISTINCT_CLAIMS} WHERE is_fraud AND claim_amount > 30000
 ORDER BY claim_amount DESC, claim_id LIMIT 10
 """
+
+# Reports over the analysis table and the combined view.  The statements
+# start from the reference analysis SQL for now = 2025-01-01 00:00 UTC.
+
+
+_BILLIONTHS = "CAST(round(risk_score * 1000000000) AS HUGEINT)"
+
+ANALYSIS_SUMMARY_SQL = WITH_ANALYSIS + f"""
+SELECT count(*) AS total_analyzed, count(*) FILTER (WHERE is_fraudulent) AS fraud_cases,
+       {_pct_sql('count(*) FILTER (WHERE is_fraudulent)', 'count(*)')} AS fraud_rate_pct,
+       avg(risk_score) AS avg_risk_score,
+       min(analysis_timestamp) AS analysis_start, max(analysis_timestamp) AS analysis_end
+FROM analysis
+"""
+
+DETECTION_KPIS_SQL = WITH_ANALYSIS + f"""
+SELECT count(*) AS total_claims, count(*) FILTER (WHERE is_fraudulent) AS fraud_cases,
+       {_pct_sql('count(*) FILTER (WHERE is_fraudulent)', 'count(*)')} AS fraud_rate,
+       CASE WHEN count(risk_score) > 0 THEN
+         CAST((2 * sum({_BILLIONTHS}) + count(risk_score) * 10000000) // (2 * count(risk_score) * 10000000) AS DOUBLE) / 100
+       END AS avg_risk_score
+FROM analysis
+"""
+
+ANALYSIS_COVERAGE_SQL = WITH_ANALYSIS + """
+SELECT count(*) AS analyzed_claims,
+       count(*) FILTER (WHERE explanation = 'No explanation available') AS skipped_claims,
+       count(*) FILTER (WHERE status = 'failed') AS failed_claims
+FROM analysis
+"""
+
+FRAUD_BY_SCHEME_SQL = WITH_ANALYSIS + """
+SELECT fraud_type, count(*) AS cases,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, fraud_type ASC NULLS LAST) AS INTEGER) AS rank
+FROM analysis WHERE is_fraudulent GROUP BY fraud_type
+"""
+
+TOP_RED_FLAGS_SQL = WITH_COMPLETE + """
+, f AS (
+  SELECT t.flag, count(*) AS occurrences
+  FROM complete c, unnest(c.red_flags) AS t(flag)
+  WHERE c.ai_detected_fraud AND t.flag IS NOT NULL GROUP BY t.flag
+)
+SELECT flag, occurrences, CAST(row_number() OVER (ORDER BY occurrences DESC, flag) AS INTEGER) AS rank
+FROM f ORDER BY occurrences DESC, flag LIMIT 10
+"""
+
+DAILY_TREND_SQL = WITH_COMPLETE + """
+SELECT CAST(timezone('UTC', analysis_timestamp) AS DATE) AS date, count(*) AS total_claims,
+       count(*) FILTER (WHERE ai_detected_fraud) AS fraud_cases
+FROM complete WHERE analysis_timestamp IS NOT NULL GROUP BY 1
+"""
+
+FLAGGED_CLAIMS_SQL = WITH_COMPLETE + """
+SELECT claim_id, claim_type, claim_amount, ground_truth_is_fraud, fraud_probability, risk_score, ai_detected_fraud_type
+FROM complete WHERE ai_detected_fraud
+"""
+
+CLAIMS_ABOVE_SQL = WITH_COMPLETE + """
+SELECT claim_id, claim_amount, risk_score, ai_detected_fraud FROM complete WHERE claim_amount > 50000
+"""
+
+MULTI_FLAG_CLAIMS_SQL = WITH_COMPLETE + """
+SELECT claim_id, CAST(len(red_flags) AS INTEGER) AS flag_count, red_flags
+FROM complete WHERE analysis_timestamp IS NOT NULL AND len(red_flags) >= 2
+"""
+
+RECENT_UNUSUAL_CLAIMS_SQL = WITH_COMPLETE + """
+SELECT claim_id, claim_date, claim_type, suspicious_patterns FROM complete
+WHERE analysis_timestamp IS NOT NULL
+  AND claim_date >= TIMESTAMPTZ '2024-12-25 00:00:00+00' AND claim_date < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND len(suspicious_patterns) > 0
+"""
+
+TOP_CLAIMS_SQL = WITH_COMPLETE + """
+SELECT claim_id, CAST(row_number() OVER (ORDER BY risk_score DESC NULLS LAST, claim_id) AS INTEGER) AS rank,
+       CAST(risk_score AS DOUBLE) AS value
+FROM complete WHERE analysis_timestamp IS NOT NULL
+ORDER BY risk_score DESC NULLS LAST, claim_id LIMIT 10
+"""
+
+MONTHLY_TREND_SQL = WITH_COMPLETE + f"""
+, months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2024-07-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(m)),
+g AS (
+  SELECT months.month, count(c.claim_id) AS total_claims, count(c.analysis_timestamp) AS analyzed_claims,
+         count(*) FILTER (WHERE c.ai_detected_fraud) AS detected_claims
+  FROM months LEFT JOIN complete c
+    ON CAST(date_trunc('month', CAST(timezone('UTC', c.claim_date) AS DATE)) AS DATE) = months.month
+  GROUP BY months.month
+)
+SELECT month, total_claims, analyzed_claims, detected_claims,
+       {_pct_sql('detected_claims', 'analyzed_claims')} AS detection_rate_pct
+FROM g
+"""
+
+PROVIDER_FRAUD_RATES_SQL = WITH_COMPLETE + f"""
+, g AS (
+  SELECT provider_info.provider_id AS provider_id, count(*) AS total_claims,
+         count(*) FILTER (WHERE ai_detected_fraud) AS fraud_cases
+  FROM complete WHERE provider_info.provider_id IS NOT NULL GROUP BY 1
+)
+SELECT provider_id, total_claims, fraud_cases, {_pct_sql('fraud_cases', 'total_claims')} AS fraud_rate_pct,
+       CAST(row_number() OVER (ORDER BY fraud_cases DESC, provider_id) AS INTEGER) AS rank
+FROM g
+"""
+
+DETECTION_QUALITY_SQL = WITH_COMPLETE + """
+, q AS (
+  SELECT count(*) AS analyzed_claims,
+         count(*) FILTER (WHERE ground_truth_is_fraud AND ai_detected_fraud) AS true_positives,
+         count(*) FILTER (WHERE NOT ground_truth_is_fraud AND ai_detected_fraud) AS false_positives,
+         count(*) FILTER (WHERE NOT ground_truth_is_fraud AND NOT ai_detected_fraud) AS true_negatives,
+         count(*) FILTER (WHERE ground_truth_is_fraud AND NOT ai_detected_fraud) AS false_negatives,
+         avg(classification_confidence) FILTER (WHERE ai_detected_fraud) AS mean_confidence_detected
+  FROM complete WHERE analysis_timestamp IS NOT NULL
+)
+SELECT analyzed_claims, true_positives, false_positives, true_negatives, false_negatives,
+       CASE WHEN analyzed_claims > 0 THEN (true_positives + true_negatives) / analyzed_claims END AS accuracy,
+       CASE WHEN true_positives + false_positives > 0 THEN true_positives / (true_positives + false_positives) END AS precision,
+       CASE WHEN true_positives + false_negatives > 0 THEN true_positives / (true_positives + false_negatives) END AS recall,
+       CASE WHEN false_positives + true_negatives > 0 THEN false_positives / (false_positives + true_negatives) END
+         AS false_positive_rate,
+       mean_confidence_detected
+FROM q
+"""

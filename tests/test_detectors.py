@@ -22,3 +22,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, where, name, job, sql):
     base = request.getfixturevalue(where)
     assert_same(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_provider_history_matches_reference_sql(spark, request, where):
+    base = request.getfixturevalue(where)
+    assert_same(jobs.run_provider_history(spark, base), base, dt.PROVIDER_HISTORY_SQL)
