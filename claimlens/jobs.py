@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from claimlens.operators import detectors as dt
 from claimlens.plans import analysis as an
 from claimlens.plans import reports as rp
+from claimlens.plans import screening as sc
 from claimlens.sources import claims as cl
-from claimlens.sources.tables import read_table, store_table
+from claimlens.sources import uploads as up
+from claimlens.sources.tables import output_root, read_table, store_table, table_location
 
 
 # ------------------------------------------------------------------ inputs
@@ -274,3 +276,56 @@ def run_run_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_detector_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return dt.detector_summary(_flags(spark, base_dir), claims(spark, base_dir))
+
+
+# ------------------------------------------------------- uploads and screening
+
+
+def _accepted(spark: SparkSession, base_dir: str) -> DataFrame:
+    return up.read_claim_uploads(read_table(spark, base_dir, "claim_uploads"))
+
+
+def _screened(spark: SparkSession, base_dir: str, depth: str = "Standard") -> DataFrame:
+    return sc.screen_claims(_accepted(spark, base_dir), replies(spark, base_dir), depth)
+
+
+def run_read_claim_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    uploads = read_table(spark, base_dir, "claim_uploads")
+    store_table(up.rejected_uploads(uploads), "upload_rejections")
+    store_table(up.quarantined_rows(uploads), "upload_quarantine")
+    return up.read_claim_uploads(uploads)
+
+
+def run_screen_uploaded_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Screen at Standard depth, log the run, export it, and return the results."""
+    results = store_table(_screened(spark, base_dir), "screening_results")
+    up.append_batch_results(results, table_location(spark, "batch_results"))
+    up.export_results_csv(results, table_location(spark, "screening_export"))
+    return results
+
+
+def run_filter_by_verdict(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sc.filter_by_verdict(_screened(spark, base_dir), "FRAUD")
+
+
+def run_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rp.batch_summary(_screened(spark, base_dir))
+
+
+def run_append_batch_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return up.append_batch_results(_screened(spark, base_dir), table_location(spark, "batch_results"))
+
+
+def run_export_results_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return up.export_results_csv(_screened(spark, base_dir), table_location(spark, "screening_export"))
+
+
+def run_route_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store_table(sc.route_claims(claims(spark, base_dir), replies(spark, base_dir)), "tool_audit")
+
+
+def run_incremental_analyze_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add the analysis backlog to the incremental analysis table kept for this input folder."""
+    key = os.path.abspath(base_dir).strip("/").replace("/", "_")
+    table = f"{output_root(spark)}/claimlens/fraud_analysis_incremental/{key}"
+    return an.extend_analysis(claims(spark, base_dir), replies(spark, base_dir), table)

@@ -19,6 +19,7 @@ from claimlens import schemas
 from claimlens.defaults import DEFAULT_NOW
 from claimlens.functions.replies import reply_checks_sql, with_parsed_reply
 from claimlens.sources.claims import distinct_claims
+from claimlens.sources.logtable import append_log_table, read_log_table
 
 TASKS = ("classify", "extract", "explain")
 
@@ -45,7 +46,7 @@ def chosen_replies(replies: DataFrame, origin: str, key: Column | None = None) -
             )
         ).alias(f"_{t}")
         for t in TASKS
-    ]
+    ] + [F.max(F.col("task") == t).alias(f"{t}_rows") for t in TASKS]
     grouped = (
         replies.filter(F.col("origin") == origin)
         .select(key.alias("claim_id"), "task", "error", "attempt", "requested_at", "call_id", "reply")
@@ -56,6 +57,7 @@ def chosen_replies(replies: DataFrame, origin: str, key: Column | None = None) -
         "claim_id",
         *[F.col(f"_{t}.reply").alias(f"{t}_reply") for t in TASKS],
         *[F.col(f"_{t}").isNotNull().alias(f"{t}_called") for t in TASKS],
+        *[F.coalesce(F.col(f"{t}_rows"), F.lit(False)).alias(f"{t}_rows") for t in TASKS],
     )
 
 
@@ -160,6 +162,23 @@ def unanalyzed_claims(claims: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def extend_analysis(
+    claims: DataFrame, replies: DataFrame, table_path: str, now: _dt.datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Append analysis rows for the backlog to the analysis log table and return the whole table.
+
+    Existing rows are never re-analysed.  The append is one committed batch, so
+    a run stopped before its commit leaves nothing behind and the next run
+    recomputes the same backlog; a rerun with the same inputs adds nothing.
+    """
+    spark = claims.sparkSession
+    existing = read_log_table(spark, table_path, schemas.ANALYSIS)
+    fresh = incremental_analyze(claims, replies, existing, now)
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    append_log_table(fresh, table_path, f"batch-{stamp}")
+    return read_log_table(spark, table_path, schemas.ANALYSIS)
+
+
 def incremental_analyze(
     claims: DataFrame, replies: DataFrame, existing: DataFrame, now: _dt.datetime = DEFAULT_NOW
 ) -> DataFrame:
