@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import detectors as dt
+from claimlens.operators import index as ix
+from claimlens.operators import knowledge as kb
+from claimlens.operators import search as se
+from claimlens.operators import traces as tr
 from claimlens.plans import analysis as an
 from claimlens.plans import reports as rp
 from claimlens.plans import screening as sc
 from claimlens.sources import claims as cl
+from claimlens.sources import guides as gd
 from claimlens.sources import uploads as up
 from claimlens.sources.tables import output_root, read_table, store_table, table_location
 
@@ -329,3 +334,96 @@ def run_incremental_analyze_claims(spark: SparkSession, base_dir: str) -> DataFr
     key = os.path.abspath(base_dir).strip("/").replace("/", "_")
     table = f"{output_root(spark)}/claimlens/fraud_analysis_incremental/{key}"
     return an.extend_analysis(claims(spark, base_dir), replies(spark, base_dir), table)
+
+
+# -------------------------------------------------------------------- traces
+
+
+def run_tool_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tr.tool_usage(read_table(spark, base_dir, "agent_traces"))
+
+
+def run_pair_tool_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tr.pair_tool_calls(read_table(spark, base_dir, "agent_traces"))
+
+
+def run_final_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tr.final_answers(read_table(spark, base_dir, "agent_traces"))
+
+
+# ------------------------------------------------------- guides and search
+
+
+def _guide_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gd.current_guide_files(read_table(spark, base_dir, "guide_files"))
+
+
+def knowledge_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored knowledge base for the guide files under ``base_dir``."""
+    return stored_once(
+        spark, base_dir, "knowledge_base", ["guide_files"], lambda: kb.knowledge_base(_guide_files(spark, base_dir))
+    )
+
+
+def guide_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored chunk index (hashed embeddings) for the guide files under ``base_dir``."""
+    return stored_once(
+        spark, base_dir, "guide_index", ["guide_files"], lambda: ix.build_index(knowledge_chunks(spark, base_dir))
+    )
+
+
+def run_read_guide_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _guide_files(spark, base_dir)
+
+
+def run_parse_guide_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kb.parse_guide_headers(_guide_files(spark, base_dir)).drop("path")
+
+
+def run_split_sections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kb.split_sections(kb.parse_guide_headers(_guide_files(spark, base_dir))).drop("path")
+
+
+def run_pack_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    sections = kb.split_sections(kb.parse_guide_headers(_guide_files(spark, base_dir)))
+    return kb.pack_chunks(sections).drop("path")
+
+
+def run_extract_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    sections = kb.split_sections(kb.parse_guide_headers(_guide_files(spark, base_dir)))
+    return kb.extract_keywords(kb.pack_chunks(sections)).drop("path")
+
+
+def run_build_knowledge_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store_table(kb.knowledge_base(_guide_files(spark, base_dir)), "knowledge_base")
+
+
+def run_knowledge_base_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rp.knowledge_base_stats(knowledge_chunks(spark, base_dir))
+
+
+def run_index_knowledge_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store_table(ix.build_index(knowledge_chunks(spark, base_dir)), "guide_index")
+
+
+def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "embeddings")
+
+
+def run_similarity_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector of the table as a query, k = 3."""
+    return se.vector_search(_vectors(spark, base_dir), None, 3)
+
+
+def run_filtered_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector as a query, candidates restricted to label 0, k = 3."""
+    return se.vector_search(_vectors(spark, base_dir), None, 3, label_filter=0)
+
+
+def run_similarity_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    return se.similarity_join(_vectors(spark, base_dir), 3)
+
+
+def run_rank_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    hits = se.vector_search(_vectors(spark, base_dir), None, 5)
+    return se.rank_bands(hits).select("query_id", "rank", "vec_id", "score", "rank_score", "band")
