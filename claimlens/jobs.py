@@ -8,21 +8,25 @@ session's shared output root and return the stored rows.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions import text as tx
 from claimlens.operators import detectors as dt
 from claimlens.operators import index as ix
 from claimlens.operators import knowledge as kb
 from claimlens.operators import search as se
 from claimlens.operators import traces as tr
 from claimlens.plans import analysis as an
+from claimlens.plans import guide_sync as gs
 from claimlens.plans import reports as rp
 from claimlens.plans import screening as sc
 from claimlens.sources import claims as cl
 from claimlens.sources import guides as gd
+from claimlens.sources import snapshots as sn
 from claimlens.sources import uploads as up
 from claimlens.sources.tables import output_root, read_table, store_table, table_location
 
@@ -427,3 +431,56 @@ def run_similarity_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_rank_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     hits = se.vector_search(_vectors(spark, base_dir), None, 5)
     return se.rank_bands(hits).select("query_id", "rank", "vec_id", "score", "rank_score", "band")
+
+
+# ------------------------------------------------------ claim text and queues
+
+
+def run_preview_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tx.preview_text(claims(spark, base_dir), 100, "always")
+
+
+def run_claim_search_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tx.claim_search_text(claims(spark, base_dir))
+
+
+def run_escalation_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = complete(spark, base_dir)
+    return store_table(rp.escalation_queue(c, dt.provider_history(c)), "review_queue")
+
+
+def run_provider_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rp.provider_risk_report(
+        complete(spark, base_dir),
+        _dim(spark, base_dir, "providers"),
+        _dim(spark, base_dir, "provider_exclusions"),
+        dt.provider_outliers(claims(spark, base_dir)),
+    )
+
+
+def run_distinct_members_per_provider_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rp.distinct_members_per_provider_approx(claims(spark, base_dir))
+
+
+# ------------------------------------------------ settings and guide changes
+
+GUIDES_T0 = _dt.datetime(2024, 10, 1, tzinfo=_dt.timezone.utc)
+GUIDES_T1 = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
+
+
+def run_upsert_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    changes = read_table(spark, base_dir, "setting_changes")
+    store_table(sn.rejected_setting_batches(changes), "rejected_setting_batches")
+    return store_table(sn.apply_setting_batches(changes), "app_settings")
+
+
+def run_guide_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chunk changes between the knowledge bases as of 2024-10-01 and 2025-01-01 (UTC)."""
+    return gs.guide_changes(read_table(spark, base_dir, "guide_files"), GUIDES_T0, GUIDES_T1)
+
+
+def run_sync_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the index as of 2024-10-01, then sync it to all revisions up to 2025-01-01 (UTC)."""
+    revisions = read_table(spark, base_dir, "guide_files")
+    old = store_table(ix.build_index(gs.knowledge_base_as_of(revisions, GUIDES_T0)), "guide_index")
+    return store_table(gs.sync_index(revisions, old, GUIDES_T1), "guide_index")

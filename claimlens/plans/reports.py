@@ -622,3 +622,76 @@ SELECT analyzed_claims, true_positives, false_positives, true_negatives, false_n
        mean_confidence_detected
 FROM q
 """
+
+
+def escalation_queue(complete: DataFrame, history_flags: DataFrame) -> DataFrame:
+    """Approve, Investigate or Deny per analysed claim, with sorted reasons.
+
+    Reasons: ``high_amount`` (above 50,000), ``multiple_flags`` (two or more red
+    flags) and ``provider_history`` (flagged by that detector).  Deny needs a
+    reason and a detection; it is a recommendation for a human reviewer.
+    """
+    hist = history_flags.select("claim_id", F.lit(True).alias("_hist")).dropDuplicates(["claim_id"])
+    a = complete.filter(_analysed()).join(hist, "claim_id", "left")
+    reasons = F.filter(
+        F.array(
+            F.when(F.col("claim_amount") > 50000, F.lit("high_amount")),
+            F.when(F.size("red_flags") >= 2, F.lit("multiple_flags")),
+            F.when(F.coalesce("_hist", F.lit(False)), F.lit("provider_history")),
+        ),
+        lambda r: r.isNotNull(),
+    )
+    out = a.select("claim_id", F.sort_array(reasons).alias("reasons"), "ai_detected_fraud", "claim_amount")
+    decision = (
+        F.when(F.size("reasons") == 0, F.lit("Approve"))
+        .when(F.col("ai_detected_fraud"), F.lit("Deny"))
+        .otherwise(F.lit("Investigate"))
+    )
+    return out.select("claim_id", decision.alias("decision"), "reasons", "ai_detected_fraud", "claim_amount")
+
+
+def provider_risk_report(
+    complete: DataFrame,
+    providers: DataFrame,
+    exclusions: DataFrame,
+    outlier_flags: DataFrame,
+    as_of: _dt.date = _dt.date(2025, 1, 1),
+) -> DataFrame:
+    """One line per provider: volume, true and detected fraud, registry, exclusion and volume outlier."""
+    pid = F.col("provider_info.provider_id")
+    per = complete.filter(pid.isNotNull()).groupBy(pid.alias("provider_id")).agg(
+        F.count(F.lit(1)).alias("total_claims"),
+        _count_if(F.col("ground_truth_is_fraud")).alias("true_fraud_claims"),
+        F.count("analysis_timestamp").alias("analyzed_claims"),
+        _count_if(F.col("ai_detected_fraud")).alias("detected_claims"),
+    )
+    day = F.lit(as_of).cast("date")
+    registered = providers.select("provider_id", F.lit(True).alias("registered")).dropDuplicates(["provider_id"])
+    excluded = (
+        exclusions.filter(
+            (F.col("excluded_on") <= day) & (F.col("reinstated_on").isNull() | (F.col("reinstated_on") > day))
+        )
+        .select("provider_id", F.lit(True).alias("excluded"))
+        .dropDuplicates(["provider_id"])
+    )
+    outliers = outlier_flags.select("provider_id", F.lit(True).alias("volume_outlier")).dropDuplicates(["provider_id"])
+    j = per.join(registered, "provider_id", "left").join(excluded, "provider_id", "left").join(outliers, "provider_id", "left")
+    return j.select(
+        "provider_id", "total_claims", "true_fraud_claims", "analyzed_claims", "detected_claims",
+        F.coalesce("registered", F.lit(False)).alias("registered"),
+        F.coalesce("excluded", F.lit(False)).alias("excluded"),
+        F.coalesce("volume_outlier", F.lit(False)).alias("volume_outlier"),
+    )
+
+
+def distinct_members_per_provider_approx(claims: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Approximate distinct members per provider (HyperLogLog++, relative error about ``rsd``).
+
+    Each provider keeps a fixed-size sketch instead of its member set, so a hot
+    provider costs no more memory than any other; repeated deliveries do not
+    change a sketch.
+    """
+    pid = F.col("provider_info.provider_id")
+    return claims.filter(pid.isNotNull()).groupBy(pid.alias("provider_id")).agg(
+        F.approx_count_distinct(F.col("claimant_info.member_id"), rsd).alias("approx_members")
+    )
