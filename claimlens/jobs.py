@@ -21,6 +21,7 @@ from claimlens.operators import knowledge as kb
 from claimlens.operators import search as se
 from claimlens.operators import traces as tr
 from claimlens.plans import analysis as an
+from claimlens.plans import guide_search as gq
 from claimlens.plans import guide_sync as gs
 from claimlens.plans import reports as rp
 from claimlens.plans import screening as sc
@@ -484,3 +485,35 @@ def run_sync_index(spark: SparkSession, base_dir: str) -> DataFrame:
     revisions = read_table(spark, base_dir, "guide_files")
     old = store_table(ix.build_index(gs.knowledge_base_as_of(revisions, GUIDES_T0)), "guide_index")
     return store_table(gs.sync_index(revisions, old, GUIDES_T1), "guide_index")
+
+
+def run_search_by_claim_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gq.search_by_claim_id(
+        read_table(spark, base_dir, "search_queries"), claims(spark, base_dir), guide_index(spark, base_dir)
+    )
+
+
+def run_guide_search_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    searches = read_table(spark, base_dir, "search_queries")
+    store_table(gq.rejected_searches(searches), "rejected_searches")
+    return gq.guide_search(searches, guide_index(spark, base_dir))
+
+
+def run_screen_claims_deep(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gq.screen_claims_deep(_accepted(spark, base_dir), replies(spark, base_dir), guide_index(spark, base_dir))
+
+
+def past_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stored_once(
+        spark, base_dir, "similar_past_claims", ["claims"], lambda: gq.similar_past_claims(claims(spark, base_dir))
+    )
+
+
+def run_similar_past_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    return past_claims(spark, base_dir)
+
+
+def run_full_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gq.full_assessment(
+        claims(spark, base_dir), analysis(spark, base_dir), guide_index(spark, base_dir), past_claims(spark, base_dir)
+    )
