@@ -9,3 +9,16 @@ work and it scales with the cluster.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    # Functions of this package used inside Python tasks travel with the task,
+    # so executors need no separate installation of the package.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions import prompts as pr
+from claimlens.functions import rules as rl
 from claimlens.functions import text as tx
 from claimlens.operators import detectors as dt
 from claimlens.operators import index as ix
@@ -517,3 +519,45 @@ def run_full_assessment(spark: SparkSession, base_dir: str) -> DataFrame:
     return gq.full_assessment(
         claims(spark, base_dir), analysis(spark, base_dir), guide_index(spark, base_dir), past_claims(spark, base_dir)
     )
+
+
+# ------------------------------------------------------------ rule backend
+
+
+def run_classify_claims_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rl.classify_claims(claims(spark, base_dir))
+
+
+def run_extract_indicators_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rl.extract_indicators(claims(spark, base_dir))
+
+
+def run_explain_decisions_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rl.explain_decisions(claims(spark, base_dir))
+
+
+def run_sql_scoring_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the scorers for SQL and score every distinct claim with them in one statement."""
+    rl.register_sql_functions(spark)
+    claims(spark, base_dir).dropDuplicates(["claim_id"]).createOrReplaceTempView("claims_to_score")
+    return spark.sql(
+        """
+        SELECT claim_id, c.is_fraudulent, c.fraud_probability, c.fraud_type, c.confidence,
+               x.red_flags, x.risk_score, e.explanation
+        FROM (
+          SELECT claim_id, claim_text, c, fraud_extract_indicators(claim_text) AS x,
+                 fraud_generate_explanation(claim_text, c.is_fraudulent, c.fraud_type) AS e
+          FROM (SELECT claim_id, claim_text, fraud_classify(claim_text) AS c FROM claims_to_score)
+        )
+        """
+    )
+
+
+def run_build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pr.build_prompts(claims(spark, base_dir), analysis(spark, base_dir))
+
+
+def run_model_infer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify prompts for every claim, answered by the local rule model."""
+    prompts = pr.build_prompts(claims(spark, base_dir), analysis(spark, base_dir)).filter(F.col("task") == "classify")
+    return pr.model_infer(prompts, rl.rule_reply)

@@ -63,9 +63,8 @@ def write_guide_files(docs: DataFrame, directory: str) -> DataFrame:
     target = directory.rstrip("/")
     files.foreachPartition(_writer(target))
     read = (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", "*.txt")
-        .text(target)
+        spark.read.option("pathGlobFilter", "*.txt")
+        .text(target, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
     )
     return read.join(files.select("file_name"), "file_name", "left_semi")
