@@ -78,16 +78,20 @@ def _amount_sql(text: str) -> str:
     return f"coalesce({billed} >= 2 * {typical} AND {typical} > 0, false)"
 
 
-def _points_sql(text: str) -> str:
-    terms = [f"IF({_cue_sql(text, p)}, {pts}, 0)" for _, _, p, pts in LEXICON]
-    terms.append(f"IF({_amount_sql(text)}, 45, 0)")
+def _text_hits(text: str):
+    return (lambda i: _cue_sql(text, LEXICON[i][2])), _amount_sql(text), _blank_sql(text)
+
+
+def _points_sql(hit, amount: str) -> str:
+    terms = [f"IF({hit(i)}, {pts}, 0)" for i, (_, _, _, pts) in enumerate(LEXICON)]
+    terms.append(f"IF({amount}, 45, 0)")
     return " + ".join(terms)
 
 
-def _scheme_sql(text: str) -> str:
+def _scheme_sql(hit) -> str:
     scores = []
     for scheme in SCHEMES:
-        parts = [f"IF({_cue_sql(text, p)}, {pts}, 0)" for _, s, p, pts in LEXICON if s == scheme] or ["0"]
+        parts = [f"IF({hit(i)}, {pts}, 0)" for i, (_, s, _, pts) in enumerate(LEXICON) if s == scheme] or ["0"]
         scores.append((scheme, " + ".join(parts)))
     # Highest score wins; ties go to the earlier scheme.
     best = "greatest(" + ", ".join(s for _, s in scores) + ")"
@@ -99,27 +103,25 @@ def _blank_sql(text: str) -> str:
     return f"({text} IS NULL OR length(regexp_replace({text}, '(?U)\\\\s', '')) = 0)"
 
 
-def classify_sql(text: str = "text") -> str:
-    """SQL for ``struct<is_fraudulent, fraud_probability, fraud_type, confidence>``; null for blank text."""
-    p = f"(least(99, 5 + ({_points_sql(text)})) / 100.0)"
+def _classify_from(hit, amount: str, blank: str) -> str:
+    p = f"(least(99, 5 + ({_points_sql(hit, amount)})) / 100.0)"
     return (
-        f"CASE WHEN {_blank_sql(text)} THEN NULL ELSE named_struct("
+        f"CASE WHEN {blank} THEN NULL ELSE named_struct("
         f"'is_fraudulent', {p} >= 0.5, "
         f"'fraud_probability', CAST({p} AS DOUBLE), "
-        f"'fraud_type', CASE WHEN {p} < 0.5 THEN 'None' ELSE coalesce({_scheme_sql(text)}, 'Unknown') END, "
+        f"'fraud_type', CASE WHEN {p} < 0.5 THEN 'None' ELSE coalesce({_scheme_sql(hit)}, 'Unknown') END, "
         f"'confidence', CAST(greatest({p}, 1 - {p}) AS DOUBLE)) END"
     )
 
 
-def extract_sql(text: str = "text") -> str:
-    """SQL for ``struct<red_flags, suspicious_patterns, risk_score, affected_entities>``; null for blank text."""
-    flags = [f"IF({_cue_sql(text, p)}, {_quote(label)}, NULL)" for label, s, p, _ in LEXICON if s is not None]
-    flags.append(f"IF({_amount_sql(text)}, {_quote(AMOUNT_RULE)}, NULL)")
-    patterns = [f"IF({_cue_sql(text, p)}, {_quote(label)}, NULL)" for label, s, p, _ in LEXICON if s is None]
+def _extract_from(hit, amount: str, blank: str, text: str) -> str:
+    flags = [f"IF({hit(i)}, {_quote(label)}, NULL)" for i, (label, s, _, _) in enumerate(LEXICON) if s is not None]
+    flags.append(f"IF({amount}, {_quote(AMOUNT_RULE)}, NULL)")
+    patterns = [f"IF({hit(i)}, {_quote(label)}, NULL)" for i, (label, s, _, _) in enumerate(LEXICON) if s is None]
     entities = f"array_distinct(regexp_extract_all({text}, {_quote(r'((MEM|PRV|ICD)-[0-9]+)')}, 1))"
-    risk = f"CAST(least(100, {_points_sql(text)}) / 100.0 AS DOUBLE)"
+    risk = f"CAST(least(100, {_points_sql(hit, amount)}) / 100.0 AS DOUBLE)"
     return (
-        f"CASE WHEN {_blank_sql(text)} THEN NULL ELSE named_struct("
+        f"CASE WHEN {blank} THEN NULL ELSE named_struct("
         f"'red_flags', filter(array({', '.join(flags)}), x -> x IS NOT NULL), "
         f"'suspicious_patterns', filter(array({', '.join(patterns)}), x -> x IS NOT NULL), "
         f"'risk_score', {risk}, "
@@ -127,6 +129,16 @@ def extract_sql(text: str = "text") -> str:
     )
 
 
+def classify_sql(text: str = "text") -> str:
+    """SQL for ``struct<is_fraudulent, fraud_probability, fraud_type, confidence>``; null for blank text."""
+    return _classify_from(*_text_hits(text))
+
+
+def extract_sql(text: str = "text") -> str:
+    """SQL for ``struct<red_flags, suspicious_patterns, risk_score, affected_entities>``; null for blank text."""
+    return _extract_from(*_text_hits(text), text)
+
+
 def explain_sql(text: str = "text", is_fraudulent: str = "is_fraudulent", fraud_type: str = "fraud_type") -> str:
     """SQL for ``struct<explanation, evidence, recommendations>`` from text, verdict and scheme."""
     any_cue = "|".join(p for _, _, p, _ in LEXICON)
@@ -148,26 +160,40 @@ def explain_sql(text: str = "text", is_fraudulent: str = "is_fraudulent", fraud_
     )
 
 
+def with_cue_hits(df: DataFrame, text: str = "text") -> DataFrame:
+    """Add one boolean column per cue (and the amount and blank checks), each pattern evaluated once."""
+    hit, amount, blank = _text_hits(text)
+    return df.select(
+        "*",
+        *[F.expr(hit(i)).alias(f"_h{i}") for i in range(len(LEXICON))],
+        F.expr(amount).alias("_hamt"),
+        F.expr(blank).alias("_hblank"),
+    )
+
+
+_STAGED = ((lambda i: f"_h{i}"), "_hamt", "_hblank")
+
+
 def classify_claims(claims: DataFrame) -> DataFrame:
     """Rule classification of every distinct claim: ``claim_id`` plus the four result fields."""
-    d = claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text"))
-    return d.select("claim_id", F.expr(classify_sql("text")).alias("c")).select(
+    d = with_cue_hits(claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text")))
+    return d.select("claim_id", F.expr(_classify_from(*_STAGED)).alias("c")).select(
         "claim_id", "c.is_fraudulent", "c.fraud_probability", "c.fraud_type", "c.confidence"
     )
 
 
 def extract_indicators(claims: DataFrame) -> DataFrame:
     """Rule indicators of every distinct claim."""
-    d = claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text"))
-    return d.select("claim_id", F.expr(extract_sql("text")).alias("x")).select(
+    d = with_cue_hits(claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text")))
+    return d.select("claim_id", F.expr(_extract_from(*_STAGED, "text")).alias("x")).select(
         "claim_id", "x.red_flags", "x.suspicious_patterns", "x.risk_score", "x.affected_entities"
     )
 
 
 def explain_decisions(claims: DataFrame) -> DataFrame:
     """Explanations of the rule classification for every distinct claim."""
-    d = claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text"))
-    c = d.select("claim_id", "text", F.expr(classify_sql("text")).alias("c")).select(
+    d = with_cue_hits(claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text")))
+    c = d.select("claim_id", "text", F.expr(_classify_from(*_STAGED)).alias("c")).select(
         "claim_id", "text", F.col("c.is_fraudulent").alias("is_fraudulent"), F.col("c.fraud_type").alias("fraud_type")
     )
     return c.select("claim_id", F.expr(explain_sql("text")).alias("e")).select(
