@@ -66,12 +66,8 @@ def suffix_rows(hashes: np.ndarray, counts: np.ndarray, keys: list[bytes], parts
     told = distinct & ~new & (size[group] > 1)
 
     def packed(rows: np.ndarray, told: bool) -> pd.DataFrame:
-        if told:  # dealt by text, as they need no comparison
-            where = owner[rows] % parts
-        else:
-            where = part[rows]
         by_owner = rows[np.argsort(owner[rows], kind="stable")]
-        where = owner[by_owner] % parts if told else part[by_owner]
+        where = owner[by_owner] % parts if told else part[by_owner]  # what is known needs no bucket of its own
         order, first = split_by(where, parts)
         rows = by_owner[order]
         out = []
@@ -244,9 +240,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with every repeated string of ``length`` bytes cut out of its text, wherever it occurs.
 
-    Characters that a cut splits are dropped. All rows and other columns are kept.
+    Characters that a cut splits are dropped, and with them any replacement
+    characters the text had. All rows and other columns are kept.
     """
-    found = stored(repeated_spans(docs, length), "repeated-spans").select(F.col("key").alias("_key"), F.decode(F.col("kept"), F.lit("UTF-8")).alias("_kept"))
+    found = stored(repeated_spans(docs, length), "repeated-spans").select(F.col("key").alias("_key"), F.make_valid_utf8(F.col("kept").cast("string")).alias("_kept"))
     texts = docs.join(found, F.unhex(F.md5("text")) == F.col("_key"), "left")
-    clean = F.regexp_replace("_kept", "�", "")
+    clean = F.translate("_kept", "\N{REPLACEMENT CHARACTER}", "")
     return texts.withColumn("text", F.when(F.col("_key").isNotNull(), clean).otherwise(F.col("text"))).drop("_key", "_kept")
