@@ -9,7 +9,7 @@ similar pair lies in a canopy together.
 Within a canopy, shingles are hashed into groups and the groups' counts are a
 document's point in an R-tree. The sum of the smaller coordinates of two corners
 bounds how many shingles any two documents below them can share, which rules out
-most; the sets of the rest are compared. Documents already known to be connected
+most before any set is moved; the sets of the rest are compared. Documents already known to be connected
 are not compared again, so a group of copies costs little more than its size.
 """
 
@@ -27,8 +27,8 @@ from claimlens.llm.storage import parts_for, stored
 from claimlens.llm.texthash import Bytes, chunks, mixed, run_hashes, runs, split_by
 
 WORDS, PERCENT = 5, 75
-#: Coordinates of a point, and entries of an R-tree node.
-GROUPS, FANOUT = 32, 32
+#: Entries of an R-tree node, and coordinates of a point at least.
+FANOUT = 32
 #: A shingle in more than this share of documents is put last; there can't be more than the mean set size divided by it.
 COMMON = 0.001
 #: Documents of a canopy in one task; larger canopies are compared part by part.
@@ -53,12 +53,25 @@ def digest(shingles: np.ndarray) -> bytes:
     return np.array([spread.sum(), np.bitwise_xor.reduce(mixed(spread))]).tobytes()
 
 
+def count_vector(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each hashed group; about four on average, and a power of two groups."""
+    groups = max(FANOUT, 1 << max(0, len(shingles) // 4).bit_length())
+    return np.bincount((shingles % np.uint64(groups)).astype(np.int64), minlength=groups).astype(np.uint16)
+
+
+def folded(points: np.ndarray) -> np.ndarray:
+    """Count vectors over half as many groups."""
+    half = points.shape[-1] // 2
+    return points[..., :half] + points[..., half:]
+
+
 class CountTree:
-    """R-tree over points of non-negative counts; only the upper corners of its boxes matter for the bound."""
+    """R-tree over count vectors of one width; only the upper corners of its boxes matter for the bound."""
 
-    def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.order = np.lexsort((*points.T[:4], sizes))
-        self.levels = [(points[self.order], sizes[self.order])]
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, names: np.ndarray):
+        order = np.lexsort((*points.T[:4], sizes))
+        self.names = names[order]
+        self.levels = [(points[order], sizes[order])]
         while len(self.levels[-1][0]) > FANOUT:
             points, sizes = self.levels[-1]
             starts = np.arange(0, len(points), FANOUT)
@@ -74,7 +87,39 @@ class CountTree:
                 nodes = nodes[nodes < len(corners)]
             shared = np.minimum(corners[nodes], point).sum(axis=1, dtype=np.int64)
             nodes = nodes[(100 + percent) * shared >= percent * (sizes[nodes] + size)]
-        return self.order[nodes]
+        return self.names[nodes]
+
+
+class CountForest:
+    """A tree for each width of count vectors, and one with its vectors folded to meet those of half the width.
+
+    Similar sets differ in size by less than a half, so no other widths need to meet.
+    """
+
+    def __init__(self, points: list[np.ndarray], sizes: np.ndarray, percent: int):
+        self.points, self.sizes, self.percent, self.trees = points, sizes, percent, {}
+        widths = np.array([len(p) for p in points])
+        for width in np.unique(widths).tolist():
+            names = np.flatnonzero(widths == width)
+            stack = np.stack([points[i] for i in names])
+            self.trees[width, width] = CountTree(stack, sizes[names], names)
+            if width // 2 in widths:
+                self.trees[width, width // 2] = CountTree(folded(stack), sizes[names], names)
+
+    def possible(self, i: int) -> np.ndarray:
+        point, width = self.points[i], len(self.points[i])
+        asked = [((width, width), point), ((2 * width, width), point), ((width // 2, width // 2), folded(point))]
+        return np.concatenate([self.trees[tree].possible(p, self.sizes[i], self.percent) for tree, p in asked if tree in self.trees])
+
+
+def hopeful(points: list[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, by their count vectors."""
+    forest, found = CountForest(points, sizes, percent), np.zeros(len(points), bool)
+    for i in range(len(points)):
+        if not found[i]:
+            near = forest.possible(i)
+            found[near] |= len(near) > 1
+    return found
 
 
 def linked(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -83,10 +128,9 @@ def linked(sets: list[np.ndarray], percent: int, sides: np.ndarray | None = None
     With ``sides``, only pairs of different sides are compared.
     """
     sizes = np.array([len(s) for s in sets], np.int64)
-    points = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
-    tree, group, found = CountTree(points, sizes), np.arange(len(sets)), []
+    forest, group, found = CountForest([count_vector(s) for s in sets], sizes, percent), np.arange(len(sets)), []
     for i in range(len(sets) - 1):
-        near = tree.possible(points[i], sizes[i], percent)
+        near = forest.possible(i)
         near = near[(near > i) & (group[near] != group[i])]
         if sides is not None:
             near = near[sides[near] != sides[i]]
@@ -123,12 +167,12 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             distinct = {d: s for d, s in zip(digests, sets, strict=True) if d}
             shingles, counts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
             often = counts > max(2, COMMON / 2 * len(sets))
-            frame = pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests, "often": None, "counts": None})
+            frame = pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests, "point": [count_vector(s).tobytes() for s in sets], "often": None, "counts": None})
             if len(frame):
                 frame.loc[frame.index[0], ["often", "counts"]] = [shingles[often].tobytes(), counts[often].astype(np.int64).tobytes()]
             yield frame
 
-    sets = stored(texts.mapInPandas(measure, "doc_id long, n_shingles long, digest binary, often binary, counts binary"), "shingle-sets")
+    sets = stored(texts.mapInPandas(measure, "doc_id long, n_shingles long, digest binary, point binary, often binary, counts binary"), "shingle-sets")
     classes = sets.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("leader"))
     members = sets.where("digest is not null").select("doc_id", "digest").join(classes, "digest").select("doc_id", "leader")
 
@@ -177,13 +221,25 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     leaders = members.distinct()
     tied = tied.join(leaders, "doc_id").select("hub", F.col("leader").alias("member"))
     tied = tied.join(leaders.select(F.col("doc_id").alias("hub"), F.col("leader").alias("canopy")), "hub").select("canopy", "member").distinct()
-    tied = stored(tied, "canopies")
-    sizes = tied.groupBy("canopy").agg(F.count("*").alias("n"), F.max(F.col("member") != F.col("canopy")).alias("open")).where("open")
-    blocks = F.ceil(F.col("n") / CANOPY_ROWS).cast("int")
-    tied = tied.join(sizes, "canopy").select("canopy", "member", blocks.alias("blocks"), F.pmod(F.xxhash64("member"), blocks).cast("int").alias("block"))
-    # A canopy of several blocks is compared in all pairs of blocks; each document goes to the pairs of its own block.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tied = tied.withColumn("other", other).select("canopy", "member", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    points = sets.select(F.col("doc_id").alias("member"), "n_shingles", "point").where("n_shingles > 0")
+
+    def placed(canopies: DataFrame) -> DataFrame:
+        """Each member with the tasks that compare its canopy; one of several blocks is compared in all pairs of blocks."""
+        sizes = canopies.groupBy("canopy").agg(F.ceil(F.count("*") / F.lit(CANOPY_ROWS)).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1")
+        block = F.pmod(F.xxhash64("member"), "blocks").cast("int").alias("block")
+        rows = canopies.join(sizes, "canopy").select("canopy", "member", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        rows = rows.select("canopy", "member", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        return rows.withColumn("task", F.pmod(F.xxhash64("canopy", "low", "high"), F.lit(8 * parts)).cast("int"))
+
+    def screen(part: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, rows in part.groupby(["canopy", "low", "high"]):
+            rows = rows.drop_duplicates("member")
+            found.append(rows[hopeful([np.frombuffer(p, np.uint16) for p in rows["point"]], rows["n_shingles"].to_numpy(), percent)])
+        return pd.concat(found)[["canopy", "member"]]
+
+    tied = placed(stored(tied, "canopies")).join(points, "member").groupBy("task").applyInPandas(screen, "canopy long, member long")
+    tied = placed(stored(tied.distinct(), "hopeful"))
 
     def attach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -201,9 +257,8 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     schema = "canopy long, member long, block int, low int, high int, task int, shingles binary"
-    placed = tied.withColumn("task", F.pmod(F.xxhash64("canopy", "low", "high"), F.lit(8 * parts)).cast("int"))
-    placed = placed.join(texts.withColumnRenamed("doc_id", "member"), "member").select("canopy", "member", "block", "low", "high", "task", "text")
-    links = placed.mapInPandas(attach, schema).groupBy("task").applyInPandas(compare, "a long, b long")
+    tied = tied.join(texts.withColumnRenamed("doc_id", "member"), "member").select("canopy", "member", "block", "low", "high", "task", "text")
+    links = tied.mapInPandas(attach, schema).groupBy("task").applyInPandas(compare, "a long, b long")
     components = connected_components(links)
 
     result = sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").withColumn("node", F.coalesce("leader", "doc_id"))
