@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.storage import parts_for, stored
+from claimlens.llm.storage import likely, parts_for, stored
 from claimlens.llm.texthash import Bytes, chunks, split_by
 
 LENGTH = 400
@@ -193,13 +193,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     found = repeated(texts.select("key", "text").mapInPandas(sieve, SUFFIXES), True).groupBy("key").agg(F.collect_list("hashes").alias("sieved"))
     copies = texts.groupBy("key").agg(F.count("*").alias("copies"))
-    found = copies.join(found, "key", "left").where("copies > 1 or sieved is not null")
+    found = stored(copies.join(found, "key", "left").where("copies > 1 or sieved is not null"), "sieved-texts")
 
     def once(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.drop_duplicates("key")
 
-    one_each = texts.select("key", "text").mapInPandas(once, "key binary, text string")
+    one_each = likely(texts.select("key", "text"), "key", found).mapInPandas(once, "key binary, text string")
     suspects = stored(found.join(one_each, "key").dropDuplicates(["key"]), "suspect-texts")
 
     def suspect(row: dict) -> Suspect:

@@ -23,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.storage import parts_for, stored
+from claimlens.llm.storage import likely, parts_for, stored
 from claimlens.llm.texthash import Bytes, chunks, mixed, run_hashes, runs, split_by
 
 WORDS, PERCENT = 5, 75
 #: Entries of an R-tree node, and coordinates of a point at least.
 FANOUT = 32
-#: A shingle in more than this share of documents is put last; there can't be more than the mean set size divided by it.
-COMMON = 0.001
+#: The most frequent shingles are put last: at most so many (4 MB), each in more than so many documents.
+COMMON_SHINGLES, COMMON_DOCUMENTS = 500_000, 8
 #: Documents of a canopy in one task; larger canopies are compared part by part.
 CANOPY_ROWS = 4_000
 SPACE = np.zeros(256, bool)
@@ -166,7 +166,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             # Shingles of several sets here may be common in all documents; their counts travel with the first row.
             distinct = {d: s for d, s in zip(digests, sets, strict=True) if d}
             shingles, counts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
-            often = counts > max(2, COMMON / 2 * len(sets))
+            often = counts > 2
             frame = pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "digest": digests, "point": [count_vector(s).tobytes() for s in sets], "often": None, "counts": None})
             if len(frame):
                 frame.loc[frame.index[0], ["often", "counts"]] = [shingles[often].tobytes(), counts[often].astype(np.int64).tobytes()]
@@ -181,9 +181,9 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             for often, counts in zip(batch["often"], batch["counts"], strict=True):
                 yield pd.DataFrame({"shingle": np.frombuffer(often, np.int64), "n": np.frombuffer(counts, np.int64)})
 
-    total = sets.count()
     counted = sets.where("often is not null").select("often", "counts").mapInPandas(unpack, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counted.where(F.col("n") > COMMON * total).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
+    frequent = counted.where(F.col("n") > COMMON_DOCUMENTS).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
+    common = frequent.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
     common = docs.sparkSession.sparkContext.broadcast(np.sort(common))
     parts = parts_for(texts, 50_000_000)
 
@@ -241,24 +241,19 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     tied = placed(stored(tied, "canopies")).join(points, "member").groupBy("task").applyInPandas(screen, "canopy long, member long")
     tied = placed(stored(tied.distinct(), "hopeful"))
 
-    def attach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].tolist()
-            for a, b in chunks(texts):
-                yield batch.iloc[a:b].drop(columns="text").assign(shingles=[s.tobytes() for s in shingle_sets(texts[a:b], words)])
-
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         found = []
         for (_, low, high), rows in part.groupby(["canopy", "low", "high"]):
             rows = rows.sort_values("member").drop_duplicates("member")
             ids = rows["member"].to_numpy()
-            sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+            texts = rows["text"].tolist()
+            sets = [s for a, b in chunks(texts) for s in shingle_sets(texts[a:b], words)]
             found += [(ids[i], ids[j]) for i, j in linked(sets, percent, rows["block"].to_numpy() if low != high else None)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    schema = "canopy long, member long, block int, low int, high int, task int, shingles binary"
-    tied = tied.join(texts.withColumnRenamed("doc_id", "member"), "member").select("canopy", "member", "block", "low", "high", "task", "text")
-    links = tied.mapInPandas(attach, schema).groupBy("task").applyInPandas(compare, "a long, b long")
+    # Texts take less room than their sets, so they are what moves.
+    compared = tied.join(likely(texts, "doc_id", tied.select(F.col("member").alias("doc_id"))).withColumnRenamed("doc_id", "member"), "member")
+    links = compared.groupBy("task").applyInPandas(compare, "a long, b long")
     components = connected_components(links)
 
     result = sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").withColumn("node", F.coalesce("leader", "doc_id"))

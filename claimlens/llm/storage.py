@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +32,29 @@ def parts_for(texts: DataFrame, characters: int) -> int:
     """Into how many parts to split work on column ``text`` so that each stands for about so many characters."""
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     return max(texts.sparkSession.sparkContext.defaultParallelism, -(-total // characters))
+
+
+#: Size of the bitmap that `likely` sends to every executor: 8 MB whatever the tables' size.
+BITMAP_BITS = 1 << 26
+WORD_BITS = 1 << 15
+
+
+def likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` may be among those of ``wanted``, to spare a join from moving all the others.
+
+    A hash of each wanted value sets a bit of a bitmap of fixed size. No wanted row
+    is lost; some others stay, and more of them the fuller the bitmap is.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS))
+    words = wanted.select(place.alias("place")).groupBy((F.col("place") / WORD_BITS).cast("int").alias("word")).agg(F.bitmap_construct_agg(F.col("place") % WORD_BITS).alias("bits")).collect()
+    bitmap = np.zeros((BITMAP_BITS // WORD_BITS, WORD_BITS // 8), np.uint8)
+    for word in words:
+        bitmap[word["word"]] = np.frombuffer(bytes(word["bits"]), np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    is_set.__annotations__ = {"places": pd.Series, "return": pd.Series}
+    return rows.where(F.pandas_udf(is_set, "boolean")(place))
