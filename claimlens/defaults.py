@@ -25,3 +25,6 @@ AGENT_TOOLS = [
 ]
 
 COST_PER_TOOL_CALL_USD = 0.0005
+
+#: Stands in every prompt between the instructions and the claim's text.
+CLAIM_MARK = "\n\nClaim: "

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.defaults import CLAIM_MARK
+
 TASK_INSTRUCTIONS = {
     "classify": (
         "You review health-insurance claims for fraud. Decide whether the claim below is fraudulent. "
@@ -35,7 +37,7 @@ def prompt(task: str, text: Column, decision: Column | None = None, scheme: Colu
     if task not in TASK_INSTRUCTIONS:
         raise ValueError("task must be classify, extract or explain")
     body = F.substring(text, 1, max_chars) if max_chars else text
-    parts = [F.lit(TASK_INSTRUCTIONS[task] + "\n\nClaim: "), body]
+    parts = [F.lit(TASK_INSTRUCTIONS[task] + CLAIM_MARK), body]
     if task == "explain":
         verdict = F.when(decision, F.lit("fraudulent")).when(~decision, F.lit("legitimate")).otherwise(F.lit("undecided"))
         parts += [F.lit("\nDecision: "), verdict, F.lit("\nScheme: "), F.coalesce(scheme, F.lit("None"))]

@@ -4,8 +4,9 @@
   ``orderBy().limit(k)`` as a per-partition top-k followed by a merge of at
   most k rows per partition, so only ``k * partitions`` rows meet in one task.
 * ``rank_all`` numbers every row of a global order.  It range-partitions the
-  rows by the order, numbers rows inside each partition, and adds the row
-  counts of the earlier partitions (a table with one row per partition).
+  rows by the order, stores them with their partition number, numbers rows inside
+  each partition, and adds the row counts of the earlier partitions (a table with
+  one row per partition).
 * ``rank_small`` numbers rows with a one-partition window; use it only where
   the row count is bounded by a small domain (schemes, claim types, months).
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.sources.tables import store_table
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` with 1-based ranks.  ``order`` must be a total order."""
@@ -37,7 +40,8 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], rank_col:
     """
     cols = df.columns
     full = [F.col(g) for g in groups] + list(order)
-    ordered = df.repartitionByRange(*full).withColumn("_part", F.spark_partition_id())
+    # Range bounds are drawn anew whenever the plan runs, so the numbers must be stored before two steps use them.
+    ordered = store_table(df.repartitionByRange(*full).withColumn("_part", F.spark_partition_id()), "ranked_rows")
     numbered = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order))
     )

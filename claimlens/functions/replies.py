@@ -67,7 +67,10 @@ def unfence(c: Column) -> Column:
 def reply_variant(reply: Column) -> Column:
     """The reply as a VARIANT when, unfenced, it is one JSON object; else null."""
     text = unfence(reply)
-    return F.when(text.startswith("{") & text.endswith("}"), F.try_parse_json(text))
+    # Parsed as the first of two list elements, since the parser ignores what follows a complete value.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "end") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(text.startswith("{") & text.endswith("}") & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def _field(v: Column, name: str) -> Column:

@@ -25,7 +25,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.defaults import SCHEMES
+from claimlens.defaults import CLAIM_MARK, SCHEMES
 
 # The cue lexicon: (label, scheme or None, regular expression, points).
 LEXICON = [
@@ -141,9 +141,10 @@ def extract_sql(text: str = "text") -> str:
 
 def explain_sql(text: str = "text", is_fraudulent: str = "is_fraudulent", fraud_type: str = "fraud_type") -> str:
     """SQL for ``struct<explanation, evidence, recommendations>`` from text, verdict and scheme."""
+    not_negated = "".join(f"(?<!\\b{n}\\s)" for n in NEGATIONS)
     any_cue = "|".join(p for _, _, p, _ in LEXICON)
     sentences = f"split({text}, '(?<=[.!?])\\\\s+')"
-    evidence = f"filter({sentences}, s -> s RLIKE {_quote('(?i)(' + any_cue + ')')})"
+    evidence = f"filter({sentences}, s -> s RLIKE {_quote('(?i)' + not_negated + '(' + any_cue + ')')})"
     action_map = "map(" + ", ".join(f"{_quote(k)}, {_quote(v)}" for k, v in ACTIONS.items()) + ")"
     scheme = f"coalesce({fraud_type}, 'Unknown')"
     explanation = (
@@ -226,6 +227,8 @@ def rule_reply(prompt: str | None) -> str:
     """A local stand-in model: the classification of a prompt's text as a JSON reply."""
     if prompt is None:
         raise ValueError("empty prompt")
+    # The instructions before the claim name the schemes, so only the claim counts.
+    prompt = prompt.partition(CLAIM_MARK)[2] or prompt
     points = 0
     schemes: dict[str, int] = {}
     for _, scheme, pattern, pts in LEXICON:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ def _input_stamp(base_dir: str, names: list[str]) -> tuple:
     return tuple(stamp)
 
 
+def lasting_location(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where a table that runs add to is kept for the inputs under ``base_dir``, the same in every session."""
+    key = re.sub(r"[^\w.-]+", "_", base_dir.strip("/"))
+    return f"{output_root(spark)}/claimlens/{name}/{key}"
+
+
 def stored_once(spark: SparkSession, base_dir: str, name: str, inputs: list[str], build) -> DataFrame:
     """Build a derived table once per session and input state, store it, and reuse the snapshot.
 
@@ -311,7 +318,7 @@ def run_read_claim_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_screen_uploaded_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """Screen at Standard depth, log the run, export it, and return the results."""
     results = store_table(_screened(spark, base_dir), "screening_results")
-    up.append_batch_results(results, table_location(spark, "batch_results"))
+    up.append_batch_results(results, lasting_location(spark, base_dir, "screening_log"))
     up.export_results_csv(results, table_location(spark, "screening_export"))
     return results
 
@@ -325,7 +332,7 @@ def run_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_append_batch_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return up.append_batch_results(_screened(spark, base_dir), table_location(spark, "batch_results"))
+    return up.append_batch_results(_screened(spark, base_dir), lasting_location(spark, base_dir, "batch_results"))
 
 
 def run_export_results_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -338,8 +345,7 @@ def run_route_claims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_incremental_analyze_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """Add the analysis backlog to the incremental analysis table kept for this input folder."""
-    key = os.path.abspath(base_dir).strip("/").replace("/", "_")
-    table = f"{output_root(spark)}/claimlens/fraud_analysis_incremental/{key}"
+    table = lasting_location(spark, base_dir, "fraud_analysis_incremental")
     return an.extend_analysis(claims(spark, base_dir), replies(spark, base_dir), table)
 
 

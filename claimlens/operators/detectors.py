@@ -87,7 +87,7 @@ def exact_medians(values: DataFrame, group: str, value: str, tiebreak: str) -> D
 
 
 def _inflated(d: DataFrame, typical: DataFrame, ratio: float) -> DataFrame:
-    j = d.join(typical, "claim_type")
+    j = d.join(F.broadcast(typical), "claim_type")  # one row per claim type
     return j.filter(F.col("claim_amount") > F.lit(float(ratio)) * F.col("typical_amount")).select(
         "claim_id",
         F.lit("inflated_charges").alias("rule"),

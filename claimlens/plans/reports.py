@@ -684,8 +684,8 @@ def provider_risk_report(
     )
 
 
-def distinct_members_per_provider_approx(claims: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct members per provider (HyperLogLog++, relative error about ``rsd``).
+def distinct_members_per_provider_approx(claims: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Approximate distinct members per provider, from HyperLogLog sketches of 2**``log2_size`` buckets.
 
     Each provider keeps a fixed-size sketch instead of its member set, so a hot
     provider costs no more memory than any other; repeated deliveries do not
@@ -693,5 +693,5 @@ def distinct_members_per_provider_approx(claims: DataFrame, rsd: float = 0.02) -
     """
     pid = F.col("provider_info.provider_id")
     return claims.filter(pid.isNotNull()).groupBy(pid.alias("provider_id")).agg(
-        F.approx_count_distinct(F.col("claimant_info.member_id"), rsd).alias("approx_members")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("claimant_info.member_id"), F.lit(log2_size))).alias("approx_members")
     )

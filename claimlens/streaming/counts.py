@@ -19,14 +19,13 @@ DAILY_COUNTS = T.StructType([
 
 def stream_daily_fraud_counts(
     spark: SparkSession, source_dir: str, sink_path: str, checkpoint: str,
-    duplicate_horizon: str = "7 days", files_per_batch: int = 1,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Distinct claims and true fraud per UTC claim date, kept in streaming state.
 
-    Repeated deliveries are identical copies with the same receipt time, so
-    they are dropped by claim id within a watermark on ``received_at``; that
-    state expires once the watermark passes.  Counts are grouped by claim
-    date, whatever the receipt delay, and the per-date state is small (one
+    Repeated deliveries are dropped by claim id, however late they arrive, so
+    a backfill of old files counts in full.  The ids seen are state spread over
+    the cluster by key.  Counts are grouped by claim date, whatever the receipt delay, and the per-date state is small (one
     row per calendar day).  Each batch writes the complete table as a new
     snapshot; the newest one is the result.
     """
@@ -35,7 +34,7 @@ def stream_daily_fraud_counts(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    once = stream.withWatermark("received_at", duplicate_horizon).dropDuplicatesWithinWatermark(["claim_id"])
+    once = stream.dropDuplicates(["claim_id"])
     counts = once.groupBy(utc_date(F.col("claim_date")).alias("date")).agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.count(F.when(F.col("is_fraud"), 1)).alias("fraud_claims"),
