@@ -175,7 +175,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < 2 * PERIOD:
         raise ValueError(f"length must be at least {2 * PERIOD}")
     texts = docs.select(F.col("text").cast("string").alias("text")).where(F.octet_length("text") >= length).withColumn("key", F.unhex(F.md5("text")))
-    parts = parts_for(texts, 50_000_000)
+    parts = parts_for(texts, 10_000_000)
 
     def sieve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
