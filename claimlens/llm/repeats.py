@@ -33,6 +33,9 @@ LENGTH = 400
 PERIOD = 183
 COVER = np.array([0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175])
 
+#: Characters of text whose suffixes a task prepares at once.
+SORTED_TOGETHER = 6_000_000
+
 SUFFIXES = "part int, hashes binary, weights binary, keys binary, sizes binary, told boolean"
 REPEATED = "key binary, hashes binary, first binary"
 
@@ -179,17 +182,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def sieve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch.drop_duplicates("key")
-            raw, keys, short = [t.encode("utf-8", "replace") for t in batch["text"]], batch["key"].tolist(), length - PERIOD + 1
-            hashes, counts = [], []
-            for a, b in chunks(raw):
-                text = Bytes(raw[a:b])
-                at, n = cover_positions(np.diff(text.starts), short)
-                at += np.repeat(text.starts[:-1], n)
-                hashes.append(text.hashes(at, at + short))
-                counts.append(n)
-            if hashes:
-                yield from suffix_rows(np.concatenate(hashes), np.concatenate(counts), keys, parts, True)
+            batch, short = batch.drop_duplicates("key"), length - PERIOD + 1
+            texts, keys = batch["text"].tolist(), batch["key"].tolist()
+            del batch
+            for first, last in chunks(texts, SORTED_TOGETHER):
+                hashes, counts = [], []
+                raw = [t.encode("utf-8", "replace") for t in texts[first:last]]
+                for a, b in chunks(raw):
+                    text = Bytes(raw[a:b])
+                    at, n = cover_positions(np.diff(text.starts), short)
+                    at += np.repeat(text.starts[:-1], n)
+                    hashes.append(text.hashes(at, at + short))
+                    counts.append(n)
+                yield from suffix_rows(np.concatenate(hashes), np.concatenate(counts), keys[first:last], parts, True)
 
     found = repeated(texts.select("key", "text").mapInPandas(sieve, SUFFIXES), True).groupBy("key").agg(F.collect_list("hashes").alias("sieved"))
     copies = texts.groupBy("key").agg(F.count("*").alias("copies"))
@@ -209,7 +214,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def suffixes(which: str):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for a, b in chunks(batch["text"].tolist(), 1 << 24):
+                for a, b in chunks(batch["text"].tolist(), SORTED_TOGETHER):
                     rows = batch.iloc[a:b].to_dict("records")
                     hashes = [getattr(suspect(row), which) for row in rows]
                     if rows:
