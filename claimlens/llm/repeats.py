@@ -77,23 +77,39 @@ def suffix_rows(hashes: np.ndarray, counts: np.ndarray, keys: list[bytes], parts
         for p in np.flatnonzero(np.diff(first)):
             mine = rows[first[p] : first[p + 1]]
             texts, sizes = np.unique(owner[mine], return_counts=True)
-            values = hashes[mine].astype(np.uint32) if short and not told else hashes[mine]
-            out.append((p, values.tobytes(), np.minimum(size[group[mine]], 2).astype(np.uint8).tobytes(), b"".join(keys[t] for t in texts), sizes.astype(np.uint32).tobytes(), told))
+            kept = hashes[mine].astype(np.uint32) if short and not told else hashes[mine]
+            out.append((p, kept.tobytes(), np.minimum(size[group[mine]], 2).astype(np.uint8).tobytes(), b"".join(keys[t] for t in texts), sizes.astype(np.uint32).tobytes(), told))
         return pd.DataFrame(out, columns=["part", "hashes", "weights", "keys", "sizes", "told"])
 
     yield packed(np.flatnonzero(new), False)
     yield packed(np.flatnonzero(told), True)
 
 
-def repeated(suffixes: DataFrame, short: bool) -> DataFrame:
+def repeated(suffixes: DataFrame, parts: int, short: bool) -> DataFrame:
     """The hashes of each text that occur more than once, and for which of them the text is the first of all."""
 
-    def by_text(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> pd.DataFrame:
-        order = np.lexsort((keys[:, 1], keys[:, 0]))
+    def grouped(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The rows in order of their texts, and where each text begins (with the end)."""
+        order = np.lexsort((keys[:, 1], keys[:, 0], keys[:, 0] % np.uint64(parts)))
         keys, hashes, first = keys[order], hashes[order], first[order]
-        start = np.flatnonzero(np.any(np.diff(keys, axis=0, prepend=~keys[:1]) != 0, axis=1)) if len(keys) else np.zeros(0, np.int64)
-        ends = np.append(start[1:], len(keys))
-        return pd.DataFrame([(keys[a].tobytes(), hashes[a:b].tobytes(), first[a:b].tobytes()) for a, b in zip(start, ends, strict=False)], columns=["key", "hashes", "first"])
+        new = np.any(np.diff(keys, axis=0, prepend=~keys[:1]) != 0, axis=1) if len(keys) else np.zeros(0, bool)
+        return keys, hashes, first, np.append(np.flatnonzero(new), len(keys))
+
+    def send_back(keys: np.ndarray, hashes: np.ndarray, first: np.ndarray) -> pd.DataFrame:
+        """What was found, packed by groups of texts, so that a text with hits in many buckets makes no row in each."""
+        keys, hashes, first, starts = grouped(keys, hashes, first)
+        to = (keys[starts[:-1], 0] % np.uint64(parts)).astype(np.int64)
+        edges = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to))
+        rows = []
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            mine = slice(starts[a], starts[b])
+            rows.append((int(to[a]), keys[starts[a:b]].tobytes(), np.diff(starts[a : b + 1]).astype(np.uint32).tobytes(), hashes[mine].tobytes(), first[mine].tobytes()))
+        return pd.DataFrame(rows, columns=["texts", "keys", "sizes", "hashes", "first"])
+
+    def by_text(rows: pd.DataFrame) -> pd.DataFrame:
+        keys = np.repeat(np.frombuffer(b"".join(rows["keys"]), np.uint64).reshape(-1, 2), np.frombuffer(b"".join(rows["sizes"]), np.uint32), axis=0)
+        keys, hashes, first, starts = grouped(keys, np.frombuffer(b"".join(rows["hashes"]), np.uint64), np.frombuffer(b"".join(rows["first"]), np.bool_))
+        return pd.DataFrame([(keys[a].tobytes(), hashes[a:b].tobytes(), first[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:], strict=True)], columns=["key", "hashes", "first"])
 
     def sort_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
         known, open_ = bucket[bucket["told"]], bucket[~bucket["told"]]
@@ -117,14 +133,15 @@ def repeated(suffixes: DataFrame, short: bool) -> DataFrame:
         np.maximum.at(most, group, weights)
         keep = (np.maximum(total, most)[group] > 1) & ~again if len(group) else np.zeros(0, bool)
         told_keys, told_hashes = unpacked(known, np.uint64)
-        return by_text(np.concatenate([keys[keep], told_keys]), np.concatenate([hashes[keep], told_hashes]), np.concatenate([new[keep], np.zeros(len(told_keys), bool)]))
+        return send_back(np.concatenate([keys[keep], told_keys]), np.concatenate([hashes[keep], told_hashes]), np.concatenate([new[keep], np.zeros(len(told_keys), bool)]))
 
-    return suffixes.groupBy("part").applyInPandas(sort_bucket, REPEATED)
+    found = suffixes.groupBy("part").applyInPandas(sort_bucket, "texts int, keys binary, sizes binary, hashes binary, first binary")
+    return found.groupBy("texts").applyInPandas(by_text, REPEATED)
 
 
-def from_blobs(blobs: np.ndarray, kind: type = np.uint64) -> np.ndarray:
-    """The values of a list of binary fields, or none for null."""
-    return np.frombuffer(b"".join(blobs), kind) if blobs is not None else np.zeros(0, kind)
+def values(field: bytes | None, kind: type = np.uint64) -> np.ndarray:
+    """The values in a binary field, none for null."""
+    return np.frombuffer(field or b"", kind)
 
 
 def marked(starts: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -196,7 +213,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     counts.append(n)
                 yield from suffix_rows(np.concatenate(hashes), np.concatenate(counts), keys[first:last], parts, True)
 
-    found = repeated(texts.select("key", "text").mapInPandas(sieve, SUFFIXES), True).groupBy("key").agg(F.collect_list("hashes").alias("sieved"))
+    found = repeated(texts.select("key", "text").mapInPandas(sieve, SUFFIXES), parts, True).select("key", F.col("hashes").alias("sieved"))
     copies = texts.groupBy("key").agg(F.count("*").alias("copies"))
     found = stored(copies.join(found, "key", "left").where("copies > 1 or sieved is not null"), "sieved-texts")
 
@@ -208,8 +225,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     suspects = stored(found.join(one_each, "key").dropDuplicates(["key"]), "suspect-texts")
 
     def suspect(row: dict) -> Suspect:
-        ranks, first = from_blobs(row.get("ranks")), from_blobs(row.get("first"), np.bool_)
-        return Suspect(row["text"].encode("utf-8", "replace"), from_blobs(row["sieved"]), ranks, first, parts, length)
+        ranks, first = values(row.get("ranks")), values(row.get("first"), np.bool_)
+        return Suspect(row["text"].encode("utf-8", "replace"), values(row["sieved"]), ranks, first, parts, length)
 
     def suffixes(which: str):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,17 +240,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return run
 
     shared = suspects.where("sieved is not null")
-    ranks = repeated(shared.mapInPandas(suffixes("ranks"), SUFFIXES), False).groupBy("key").agg(F.collect_list("hashes").alias("ranks"), F.collect_list("first").alias("first"))
+    ranks = repeated(shared.mapInPandas(suffixes("ranks"), SUFFIXES), parts, False).select("key", F.col("hashes").alias("ranks"), "first")
     ranks = stored(ranks, "cover-ranks")
-    sorted_ = repeated(shared.join(ranks, "key", "left").mapInPandas(suffixes("suffixes"), SUFFIXES), False)
-    sorted_ = stored(sorted_.groupBy("key").agg(F.collect_list("hashes").alias("found")), "repeated-suffixes")
+    sorted_ = repeated(shared.join(ranks, "key", "left").mapInPandas(suffixes("suffixes"), SUFFIXES), parts, False)
+    sorted_ = stored(sorted_.select("key", F.col("hashes").alias("found")), "repeated-suffixes")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for row in batch.to_dict("records"):
                 text = row["text"].encode("utf-8", "replace")
-                spans = np.array([[0, len(text)]]) if row["copies"] > 1 else suspect(row).spans(from_blobs(row["found"]))
+                spans = np.array([[0, len(text)]]) if row["copies"] > 1 else suspect(row).spans(values(row["found"]))
                 if len(spans):
                     edges = [0, *spans.ravel().tolist(), len(text)]
                     rows.append((row["key"], [{"start": a, "end": b} for a, b in spans.tolist()], b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))))
