@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
 from claimlens.llm.storage import likely, parts_for, stored
-from claimlens.llm.texthash import Bytes, chunks, mixed, run_hashes, runs, split_by
+from claimlens.llm.texthash import Bytes, among, chunks, mixed, run_hashes, runs, split_by
 
 WORDS, PERCENT = 5, 75
 #: Entries of an R-tree node, and coordinates of a point at least.
@@ -195,7 +195,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
                     if not len(shingles) or (key := digest(shingles)) in seen:
                         continue
                     seen.add(key)  # equal sets are one class already
-                    last = np.isin(shingles, common.value) if len(common.value) else np.zeros(len(shingles), bool)
+                    last = among(shingles, common.value)
                     names.append(np.concatenate([shingles[~last], shingles[last]])[: len(shingles) - -(-percent * len(shingles) // 100) + 1])
                     owners.append(np.full(len(names[-1]), ids[at]))
             if names:
