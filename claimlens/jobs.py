@@ -9,7 +9,6 @@ session's shared output root and return the stored rows.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from claimlens.functions import text as tx
 from claimlens.operators import detectors as dt
 from claimlens.operators import index as ix
 from claimlens.operators import knowledge as kb
+from claimlens.operators import rings
 from claimlens.operators import search as se
 from claimlens.operators import traces as tr
 from claimlens.plans import analysis as an
@@ -32,7 +32,8 @@ from claimlens.sources import claims as cl
 from claimlens.sources import guides as gd
 from claimlens.sources import snapshots as sn
 from claimlens.sources import uploads as up
-from claimlens.sources.tables import output_root, read_table, store_table, table_location
+from claimlens.sources.logtable import file_system
+from claimlens.sources.tables import output_root, read_table, store_table, table_location, write_snapshot
 
 
 # ------------------------------------------------------------------ inputs
@@ -49,15 +50,12 @@ def replies(spark: SparkSession, base_dir: str) -> DataFrame:
 _STORED: dict[tuple, str] = {}
 
 
-def _input_stamp(base_dir: str, names: list[str]) -> tuple:
+def _input_stamp(spark: SparkSession, base_dir: str, names: list[str]) -> tuple:
+    """Time and size of each input table, on any storage, by which changed inputs are noticed."""
     stamp = []
-    for n in names:
-        p = os.path.join(base_dir, f"{n}.parquet")
-        try:
-            st = os.stat(p)
-            stamp.append((n, st.st_mtime_ns, st.st_size))
-        except OSError:
-            stamp.append((n, None, None))
+    for name in names:
+        fs, path = file_system(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
+        stamp.append((name, fs.getFileStatus(path).getModificationTime(), fs.getContentSummary(path).getLength()))
     return tuple(stamp)
 
 
@@ -73,20 +71,31 @@ def stored_once(spark: SparkSession, base_dir: str, name: str, inputs: list[str]
     Reports read the stored table rather than recomputing its lineage, as a
     production deployment reads the table written by the batch job.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(base_dir), name, _input_stamp(base_dir, inputs))
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), name, _input_stamp(spark, base_dir, inputs))
     path = _STORED.get(key)
     if path is not None:
         try:
             return spark.read.parquet(path)
         except Exception:
             _STORED.pop(key, None)
-    stored = store_table(build(), name)
-    _STORED[key] = stored.inputFiles()[0].rsplit("/", 1)[0] if stored.inputFiles() else None
-    if _STORED[key] is None:
-        _STORED.pop(key)
+    path = table_location(spark, name)
+    stored = write_snapshot(build(), path)
+    _STORED[key] = path
     return stored
 
 
+#: What the detectors read of a claim; its text is not among it.
+DETECTOR_COLUMNS = ["claim_id", "claim_type", "claim_amount", "claim_date", "claimant_info", "provider_info", "diagnosis_codes", "is_fraud"]
+
+
+def claims_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored table of distinct claims that all detectors share."""
+    return stored_once(
+        spark, base_dir, "distinct_claims", ["claims"],
+        lambda: cl.distinct_claims(claims(spark, base_dir).select(*DETECTOR_COLUMNS)),
+    )
+
+
 def analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored fraud analysis table for the inputs under ``base_dir``."""
     return stored_once(
@@ -234,19 +243,19 @@ def _dim(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def run_duplicate_billing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.duplicate_billing(claims(spark, base_dir))
+    return dt.duplicate_billing(claims_once(spark, base_dir))
 
 
 def run_inflated_charges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.inflated_charges(claims(spark, base_dir))
+    return dt.inflated_charges(claims_once(spark, base_dir))
 
 
 def run_inflated_charges_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.inflated_charges_approx(claims(spark, base_dir))
+    return dt.inflated_charges_approx(claims_once(spark, base_dir))
 
 
 def run_provider_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.provider_outliers(claims(spark, base_dir))
+    return dt.provider_outliers(claims_once(spark, base_dir))
 
 
 def run_provider_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,47 +263,46 @@ def run_provider_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_multi_location_claimants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.multi_location_claimants(claims(spark, base_dir))
+    return dt.multi_location_claimants(claims_once(spark, base_dir))
 
 
 def run_geographic_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.geographic_mismatch(claims(spark, base_dir))
+    return dt.geographic_mismatch(claims_once(spark, base_dir))
 
 
 def run_rare_code_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.rare_code_pairs(claims(spark, base_dir))
+    return dt.rare_code_pairs(claims_once(spark, base_dir))
 
 
 def run_off_hours_billing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.off_hours_billing(claims(spark, base_dir), _dim(spark, base_dir, "holidays"))
+    return dt.off_hours_billing(claims_once(spark, base_dir), _dim(spark, base_dir, "holidays"))
 
 
 def run_provider_screening(spark: SparkSession, base_dir: str) -> DataFrame:
     return dt.provider_screening(
-        claims(spark, base_dir), _dim(spark, base_dir, "providers"), _dim(spark, base_dir, "provider_exclusions")
+        claims_once(spark, base_dir), _dim(spark, base_dir, "providers"), _dim(spark, base_dir, "provider_exclusions")
     )
 
 
 def run_provider_shopping(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.provider_shopping(claims(spark, base_dir))
+    return dt.provider_shopping(claims_once(spark, base_dir))
 
 
-def _flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.combined_flags(
-        claims(spark, base_dir),
-        complete(spark, base_dir),
-        _dim(spark, base_dir, "holidays"),
-        _dim(spark, base_dir, "providers"),
-        _dim(spark, base_dir, "provider_exclusions"),
-    )
+def run_provider_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rings.provider_rings(claims(spark, base_dir))
 
 
 def run_run_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store_table(_flags(spark, base_dir), "claim_flags")
+    """The stored flags of all detectors."""
+    tables = ["holidays", "providers", "provider_exclusions"]
+    return stored_once(
+        spark, base_dir, "claim_flags", ["claims", "model_replies", *tables],
+        lambda: dt.combined_flags(claims_once(spark, base_dir), complete(spark, base_dir), *(_dim(spark, base_dir, name) for name in tables)),
+    )
 
 
 def run_detector_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dt.detector_summary(_flags(spark, base_dir), claims(spark, base_dir))
+    return dt.detector_summary(run_run_detectors(spark, base_dir), claims_once(spark, base_dir))
 
 
 # ------------------------------------------------------- uploads and screening
@@ -463,7 +471,7 @@ def run_provider_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
         complete(spark, base_dir),
         _dim(spark, base_dir, "providers"),
         _dim(spark, base_dir, "provider_exclusions"),
-        dt.provider_outliers(claims(spark, base_dir)),
+        dt.provider_outliers(claims_once(spark, base_dir)),
     )
 
 

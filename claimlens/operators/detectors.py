@@ -4,8 +4,9 @@ A single claim's text cannot show that it repeats another claim, that its
 provider bills far more than peers, or that its member was in two states on
 one day.  These detectors compare claims with each other as table operators.
 Each returns one row per flagged claim (or claim and reason) with ``rule``,
-free-text ``evidence`` and detector-specific columns.  Inputs are
-de-duplicated on claim_id first, so a repeated delivery is counted once.
+free-text ``evidence`` and detector-specific columns.  The claims
+they take must hold each claim once (``claimlens.sources.claims.distinct_claims``),
+so that one de-duplicated table serves all of them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from claimlens.defaults import DEFAULT_NOW
 from claimlens.functions.replies import strip_text
 from claimlens.functions.timeparts import utc_date, utc_hour
 from claimlens.operators.windows import neighbour_row, prefix_sums
-from claimlens.sources.claims import distinct_claims
 from claimlens.plans.analysis import WITH_COMPLETE
 
 def _member():
@@ -44,7 +44,7 @@ def duplicate_billing(claims: DataFrame, hours: float = 24) -> DataFrame:
     earlier.  Rows are split into buckets of ``hours``, so only a claim's own
     bucket and the one before it need to be consulted.
     """
-    d = distinct_claims(claims).select(
+    d = claims.select(
         "claim_id", "claim_date",
         _member().alias("member_id"), _provider().alias("provider_id"), "claim_amount", "diagnosis_codes",
     ).filter(
@@ -99,14 +99,14 @@ def _inflated(d: DataFrame, typical: DataFrame, ratio: float) -> DataFrame:
 
 def inflated_charges(claims: DataFrame, ratio: float = 2.0) -> DataFrame:
     """Claims billed at more than ``ratio`` times the exact median amount of their claim type."""
-    d = distinct_claims(claims).select("claim_id", "claim_type", "claim_amount")
+    d = claims.select("claim_id", "claim_type", "claim_amount")
     typical = exact_medians(d, "claim_type", "claim_amount", "claim_id")
     return _inflated(d, typical, ratio)
 
 
 def inflated_charges_approx(claims: DataFrame, ratio: float = 2.0, accuracy: int = 10000) -> DataFrame:
     """As ``inflated_charges`` with an approximate median (rank error at most 1/accuracy of the count)."""
-    d = distinct_claims(claims).select("claim_id", "claim_type", "claim_amount")
+    d = claims.select("claim_id", "claim_type", "claim_amount")
     typical = d.groupBy("claim_type").agg(
         F.percentile_approx("claim_amount", 0.5, accuracy).alias("typical_amount")
     )
@@ -115,7 +115,7 @@ def inflated_charges_approx(claims: DataFrame, ratio: float = 2.0, accuracy: int
 
 def provider_volumes(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Claims with provider and specialty, and per (specialty, provider) volumes with peer statistics."""
-    d = distinct_claims(claims).select(
+    d = claims.select(
         "claim_id", _provider().alias("provider_id"), F.col("provider_info.specialty").alias("specialty")
     ).filter(F.col("provider_id").isNotNull() & F.col("specialty").isNotNull())
     volumes = d.groupBy("specialty", "provider_id").agg(F.count(F.lit(1)).alias("provider_claims"))
@@ -174,7 +174,7 @@ def provider_history(complete: DataFrame, min_prior: int = 10, rate: float = 0.2
 
 def multi_location_claimants(claims: DataFrame) -> DataFrame:
     """Claims of members served in two or more states on the same UTC day."""
-    d = distinct_claims(claims).select(
+    d = claims.select(
         "claim_id", _member().alias("member_id"), utc_date(F.col("claim_date")).alias("day"),
         _norm_location(F.col("provider_info.location")).alias("loc"),
     ).filter(F.col("member_id").isNotNull())
@@ -194,7 +194,7 @@ def multi_location_claimants(claims: DataFrame) -> DataFrame:
 
 def geographic_mismatch(claims: DataFrame) -> DataFrame:
     """Claims whose member and provider locations differ (ignoring case and surrounding spaces)."""
-    d = distinct_claims(claims).select(
+    d = claims.select(
         "claim_id",
         _norm_location(F.col("claimant_info.location")).alias("claimant_location"),
         _norm_location(F.col("provider_info.location")).alias("provider_location"),
@@ -232,7 +232,7 @@ def code_pairs(codes) -> F.Column:
 
 def rare_code_pairs(claims: DataFrame, max_support: int = 1) -> DataFrame:
     """Claims billing a diagnosis code pair that at most ``max_support`` claims have."""
-    pairs = distinct_claims(claims).select("claim_id", F.explode(code_pairs(F.col("diagnosis_codes"))).alias("pair"))
+    pairs = claims.select("claim_id", F.explode(code_pairs(F.col("diagnosis_codes"))).alias("pair"))
     support = pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("support"))
     rare = support.filter(F.col("support") <= F.lit(max_support)).select("pair")
     hits = pairs.join(rare, "pair", "left_semi")
@@ -247,7 +247,7 @@ def rare_code_pairs(claims: DataFrame, max_support: int = 1) -> DataFrame:
 
 def off_hours_billing(claims: DataFrame, holidays: DataFrame, start_hour: int = 7, end_hour: int = 19) -> DataFrame:
     """Claims billed outside ``[start_hour, end_hour)`` UTC, or on a holiday; one row per reason."""
-    d = distinct_claims(claims).select(
+    d = claims.select(
         "claim_id", utc_hour(F.col("claim_date")).alias("hour"), utc_date(F.col("claim_date")).alias("day")
     )
     off = d.filter((F.col("hour") < start_hour) | (F.col("hour") >= end_hour)).select(
@@ -268,7 +268,7 @@ def off_hours_billing(claims: DataFrame, holidays: DataFrame, start_hour: int =
 
 def provider_screening(claims: DataFrame, providers: DataFrame, exclusions: DataFrame) -> DataFrame:
     """Claims from unregistered providers, or from providers excluded on the claim's UTC date."""
-    d = distinct_claims(claims).select(
+    d = claims.select(
         "claim_id", _provider().alias("provider_id"), utc_date(F.col("claim_date")).alias("day")
     ).filter(F.col("provider_id").isNotNull())
     unregistered = d.join(providers.select("provider_id"), "provider_id", "left_anti").select(
@@ -307,7 +307,7 @@ def provider_shopping(claims: DataFrame, days: int = 90, min_providers: int = 8)
     per member in time buckets.
     """
     span = int(days * 86400 * 1_000_000)
-    d = distinct_claims(claims).filter(
+    d = claims.filter(
         (F.col("claim_type") == "Prescription") & _member().isNotNull() & _provider().isNotNull()
     ).select("claim_id", _member().alias("member_id"), _provider().alias("provider_id"), "claim_date")
     occ = d.select("member_id", "provider_id", "claim_date").distinct()
@@ -369,7 +369,7 @@ def combined_flags(
 
 def detector_summary(flags: DataFrame, claims: DataFrame) -> DataFrame:
     """Per rule: distinct flagged claims, how many are truly fraudulent, and that share."""
-    truth = distinct_claims(claims).select("claim_id", "is_fraud")
+    truth = claims.select("claim_id", "is_fraud")
     per = flags.select("rule", "claim_id").distinct().join(truth, "claim_id", "left")
     agg = per.groupBy("rule").agg(
         F.count(F.lit(1)).alias("flagged_claims"),

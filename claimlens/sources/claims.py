@@ -18,8 +18,8 @@ def distinct_claims(claims: DataFrame) -> DataFrame:
     """One row per claim_id.
 
     Repeated deliveries of a claim are identical copies, so any copy stands for
-    the claim.  This is a hash aggregate on claim_id with a map-side partial
-    step, so copies collapse before the shuffle.
+    the claim.  Copies in one input partition collapse before the
+    shuffle. Select the columns needed first, as all others would be sorted and moved.
     """
     return claims.dropDuplicates(["claim_id"])
 

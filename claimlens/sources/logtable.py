@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -23,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_batches(spark: SparkSession, table_path: str) -> list[str]:
     """Batch folders of the table whose write finished, in name order."""
-    fs, root = _fs(spark, table_path)
+    fs, root = file_system(spark, table_path)
     if not fs.exists(root):
         return []
     out = []

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from claimlens import schemas
 from claimlens.operators.detectors import duplicate_billing
+from claimlens.sources.claims import distinct_claims
 from claimlens.streaming.epochs import read_all_epochs, read_latest_epoch, write_epoch
 
 FLAGS = T.StructType([
@@ -57,7 +58,7 @@ def stream_duplicate_billing(
         seen = read_all_epochs(spark, state_path, keyed.schema)
         touched = keyed.select("group_key").distinct()
         group_rows = seen.join(touched, "group_key", "left_semi").unionByName(keyed)
-        fresh = duplicate_billing(group_rows, hours).join(
+        fresh = duplicate_billing(distinct_claims(group_rows), hours).join(
             group_rows.select("claim_id", "group_key").dropDuplicates(["claim_id"]), "claim_id"
         )
         previous = read_latest_epoch(spark, sink_path, FLAGS, before=epoch_id)
