@@ -22,6 +22,8 @@ from claimlens.llm.texthash import Bytes, chunks
 MAX_LENGTH = 1024
 #: Distinct words whose ids a Python worker remembers before it starts afresh, which bounds its memory.
 CACHED_WORDS = 2_000_000
+#: Characters encoded at once; each turn copies the words remembered.
+ENCODED_TOGETHER = 1_000_000
 
 
 #: How byte-level BPE of this family splits a text before it merges bytes.
@@ -114,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = MAX_LENG
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordCachingEncoder(tokenizer_path)
         for batch in batches:
-            for first, last in chunks(batch["text"].tolist()):
+            for first, last in chunks(batch["text"].tolist(), ENCODED_TOGETHER):
                 part = batch.iloc[first:last]
                 rows = []
                 for doc_id, ids in zip(part["doc_id"], encoder.encode(part["text"].tolist()), strict=True):

@@ -74,8 +74,8 @@ class QualityModel:
         scores = np.full(len(weights), self.base)
         some = np.flatnonzero(weights.any(axis=1))
         count = min(NEIGHBOURS, len(self.labels))
-        for start in range(0, len(some) if count else 0, 512):
-            rows = some[start : start + 512]
+        for start in range(0, len(some) if count else 0, 128):
+            rows = some[start : start + 128]
             cosines = self.latent(weights[rows]) @ self.vectors.T
             nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
             weight = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-3).astype(np.float64) ** SHARPNESS

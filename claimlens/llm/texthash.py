@@ -64,7 +64,7 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def chunks(texts: list[bytes], size: int = 1 << 21) -> list[tuple[int, int]]:
+def chunks(texts: list[bytes], size: int = 1 << 19) -> list[tuple[int, int]]:
     """Ranges of texts of about ``size`` bytes together, so that their arrays stay small; a longer text stands alone."""
     ranges, first, total = [], 0, 0
     for i, text in enumerate(texts):
