@@ -22,9 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.components import connected_components
 from claimlens.llm.storage import likely, parts_for, stored
 from claimlens.llm.texthash import Bytes, among, chunks, mixed, run_hashes, runs, split_by
+from claimlens.operators.components import connected_components
 
 WORDS, PERCENT = 5, 75
 #: Entries of an R-tree node, and coordinates of a point at least.
@@ -161,7 +161,8 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [s for a, b in chunks(batch["text"].tolist()) for s in shingle_sets(batch["text"].tolist()[a:b], words)]
+            texts = batch["text"].tolist()
+            sets = [s for a, b in chunks(texts) for s in shingle_sets(texts[a:b], words)]
             digests = [digest(s) if len(s) else None for s in sets]
             # Shingles of several sets here may be common in all documents; their counts travel with the first row.
             distinct = {d: s for d, s in zip(digests, sets, strict=True) if d}
@@ -254,7 +255,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # Texts take less room than their sets, so they are what moves.
     compared = tied.join(likely(texts, "doc_id", tied.select(F.col("member").alias("doc_id"))).withColumnRenamed("doc_id", "member"), "member")
     links = compared.groupBy("task").applyInPandas(compare, "a long, b long")
-    components = connected_components(links)
+    components = connected_components(links, stored)
 
     result = sets.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").withColumn("node", F.coalesce("leader", "doc_id"))
     result = result.join(components, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))

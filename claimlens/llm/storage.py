@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,15 +44,8 @@ def likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     is lost; some others stay, and more of them the fuller the bitmap is.
     """
     place = F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS))
-    words = wanted.select(place.alias("place")).groupBy((F.col("place") / WORD_BITS).cast("int").alias("word")).agg(F.bitmap_construct_agg(F.col("place") % WORD_BITS).alias("bits")).collect()
-    bitmap = np.zeros((BITMAP_BITS // WORD_BITS, WORD_BITS // 8), np.uint8)
-    for word in words:
-        bitmap[word["word"]] = np.frombuffer(bytes(word["bits"]), np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
-
-    def is_set(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
-
-    is_set.__annotations__ = {"places": pd.Series, "return": pd.Series}
-    return rows.where(F.pandas_udf(is_set, "boolean")(place))
+    word, at = (place / WORD_BITS).cast("int").alias("_word"), place % WORD_BITS
+    words = stored(wanted.select(word, at.alias("_at")).groupBy("_word").agg(F.bitmap_construct_agg("_at").alias("_bits")), "bitmap")
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.select("*", word).join(F.broadcast(words), "_word")
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns)

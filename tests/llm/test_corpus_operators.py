@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.llm import decontamination, labelled, licences, packing, quality, repeats, similar, toxicity, webtext
-from claimlens.llm.components import connected_components
 from claimlens.llm.nearest import nearest
 from claimlens.llm.preferences import format_preferences
+from claimlens.llm.storage import likely
+from claimlens.operators.components import connected_components
 
 DOCS = "doc_id long, text string, leaks int, score string"
 
@@ -87,6 +88,12 @@ def test_components_of_a_chain(spark):
     assert {(r["node"], r["component"]) for r in connected_components(edges).collect()} == {(i, 1) for i in range(1, 41)}
 
 
+def test_no_wanted_row_is_lost(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "n")
+    found = {r["n"] for r in likely(rows, "n", rows.where("n % 7 = 0")).collect()}
+    assert set(range(0, 20_000, 7)) <= found and len(found) < 3_000
+
+
 def test_repeated_strings(docs, texts):
     counts = Counter(t.encode()[i : i + 400] for _, t in texts if t for i in range(len(t.encode()) - 399))
     wanted = {}
