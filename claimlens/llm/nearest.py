@@ -6,9 +6,9 @@ is its bucket. Every table has rotations of its own. A query looks not only into
 its own bucket of a table but into those of its ``probes`` nearest signed axes,
 and each candidate found is scored exactly.
 
-Vectors of unequal length are handled by the usual reduction of largest inner
-product to nearest direction: indexed vectors get one more coordinate that
-brings them all to the length of the longest, queries get zero there.
+Buckets depend on direction alone, while a long vector has large products in many
+directions. Vectors of a length that few others have are therefore compared with
+every query, and so are all vectors with a query that found fewer than asked for.
 """
 
 from __future__ import annotations
@@ -20,10 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.llm.storage import stored
+
 #: Measured recall of the 20 nearest with these values, on 64 dimensions: 0.97 of 2,000 vectors, more of larger tables.
 TABLES, PROBES = 8, 16
 #: Indexed vectors that one task holds of a bucket at most, on average; larger buckets are split.
 BUCKET_ROWS = 20_000
+#: Lengths are told apart by quarter powers of two; a band of at most this many vectors is compared with every query.
+BAND_ROWS = 256
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -53,53 +57,11 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
-    """The ``k`` items of largest inner product found for each query.
-
-    ``queries`` and ``items`` have columns ``id`` (long) and ``vector`` (array of
-    numbers). Returns query_id, rank from 1, id and score; equal scores go to the
-    smaller id. A query never finds the item with its own id. Rows whose id is
-    null, or whose vector is null, zero or holds a null or non-finite component,
-    take no part; nor do items whose vector has another length than the query's.
-    Repeated items count once per id and vector. Other columns are ignored.
-    """
-    asked, kept = (
-        df.select(F.col("id").cast("long"), F.col("vector").cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector")))
-        for df in (queries, items)
-    )
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    lengths = {r["width"]: (r["longest"], r["shortest"] < r["longest"] * (1 - 1e-5)) for r in kept.groupBy(F.size("vector").alias("width")).agg(F.max(norm).alias("longest"), F.min(norm).alias("shortest")).collect()}
-
-    def hashed(is_query: bool):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for width, rows in batch.groupby(batch["vector"].map(len)):
-                    if width not in lengths:
-                        continue
-                    longest, lift = lengths[width]
-                    x = np.stack(rows["vector"].to_numpy())
-                    unit = x / (np.linalg.norm(x, axis=1, keepdims=True) if is_query else longest)
-                    if lift:
-                        unit = np.column_stack([unit, np.zeros(len(x)) if is_query else np.sqrt(np.maximum(0.0, 1.0 - (unit**2).sum(axis=1)))])
-                    raw = np.array([v.tobytes() for v in x], dtype=object)
-                    for table in range(tables):
-                        near = signed_axes(unit, table)
-                        buckets = np.argsort(-near, axis=1)[:, : probes if is_query else 1]
-                        copies = buckets.shape[1]
-                        yield pd.DataFrame({"width": width, "table": table, "bucket": buckets.ravel(), "id": np.repeat(rows["id"].to_numpy(), copies), "vector": np.repeat(raw, copies)})
-
-        return run
-
-    schema = "width int, table int, bucket int, id long, vector binary"
-    bucket = ["width", "table", "bucket"]
-    kept = kept.mapInPandas(hashed(False), schema)
-    # At most two rows per table and dimension: small at any number of vectors.
-    sizes = F.broadcast(kept.groupBy(bucket).agg(F.ceil(F.count("*") / F.lit(BUCKET_ROWS)).cast("int").alias("parts")))
-    kept = kept.join(sizes, bucket).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
-    asked = asked.mapInPandas(hashed(True), schema).join(sizes, bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+def scored(asked: DataFrame, kept: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """The best ``k`` items of each query among those with equal ``keys``, exactly scored."""
 
     def score(asked: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:
-        kept = kept.drop_duplicates(["id", "vector"])
+        kept = kept.assign(vector=kept["vector"].map(bytes)).drop_duplicates(["id", "vector"])
         found = []
         if len(asked) and len(kept):
             ids = kept["id"].to_numpy()
@@ -123,9 +85,78 @@ def nearest(queries: DataFrame, items: DataFrame, k: int = 20, tables: int = TAB
                 found.append(pd.DataFrame({"query_id": block["id"].to_numpy()[row[top]], "id": ids[col[top]], "score": exact[top]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
 
-    keys = [*bucket, "part"]
-    # Both sides descend from the sizes; new column instances keep them apart.
+    # Both sides may descend from one table; new column instances keep them apart.
     asked, kept = (df.select(*(F.col(c).alias(c) for c in [*keys, "id", "vector"])) for df in (asked, kept))
-    pairs = asked.groupBy(keys).cogroup(kept.groupBy(keys)).applyInPandas(score, "query_id long, id long, score double")
+    return asked.groupBy(keys).cogroup(kept.groupBy(keys)).applyInPandas(score, "query_id long, id long, score double")
+
+
+def in_buckets(asked: DataFrame, kept: DataFrame, k: int, tables: int, probes: int) -> DataFrame:
+    """Each query's best items in the buckets it looks into."""
+
+    def hashed(copies: int):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for width, rows in batch.groupby("width"):
+                    x = np.stack(rows["vector"].to_numpy())
+                    raw = np.array([v.tobytes() for v in x], dtype=object)
+                    for table in range(tables):
+                        buckets = np.argsort(-signed_axes(x, table), axis=1)[:, :copies]
+                        each = buckets.shape[1]
+                        yield pd.DataFrame({"width": width, "table": table, "bucket": buckets.ravel(), "id": np.repeat(rows["id"].to_numpy(), each), "vector": np.repeat(raw, each)})
+
+        return run
+
+    schema = "width int, table int, bucket int, id long, vector binary"
+    bucket = ["width", "table", "bucket"]
+    kept = kept.select("width", "id", "vector").mapInPandas(hashed(1), schema)
+    # At most two rows per table and dimension: small at any number of vectors.
+    sizes = F.broadcast(kept.groupBy(bucket).agg(F.ceil(F.count("*") / F.lit(BUCKET_ROWS)).cast("int").alias("parts")))
+    kept = kept.join(sizes, bucket).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    asked = asked.select("width", "id", "vector").mapInPandas(hashed(probes), schema).join(sizes, bucket).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return scored(asked, kept, [*bucket, "part"], k)
+
+
+def among_all(asked: DataFrame, kept: DataFrame, k: int) -> DataFrame:
+    """Each query's best items, every pair being scored; blocks of queries meet blocks of items."""
+    parts = [max(1, -(-df.count() // BUCKET_ROWS)) for df in (asked, kept)]
+    own = [F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for n in parts]
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in parts]
+    asked = asked.withColumn("query_part", own[0]).withColumn("part", every[1])
+    kept = kept.withColumn("part", own[1]).withColumn("query_part", every[0])
+    return scored(asked, kept, ["width", "query_part", "part"], k)
+
+
+def best_of(pairs: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` items of each query, ranked."""
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return pairs.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+
+
+def nearest(queries: DataFrame, items: DataFrame, k: int = 20, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
+    """The ``k`` items of largest inner product found for each query, or all if there are fewer.
+
+    ``queries`` and ``items`` have columns ``id`` (long) and ``vector`` (array of
+    numbers). Returns query_id, rank from 1, id and score; equal scores go to the
+    smaller id. A query never finds the item with its own id. Rows whose id is
+    null, or whose vector is null, zero or holds a null or non-finite component,
+    take no part; nor do items whose vector has another length than the query's.
+    Repeated items count once per id and vector. Other columns are ignored.
+    """
+    asked, kept = (
+        df.select(F.col("id").cast("long"), F.col("vector").cast("array<double>").alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("width", F.size("vector"))
+        for df in (queries, items)
+    )
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    kept = kept.withColumn("band", F.round(4 * F.log2(F.greatest(norm, F.lit(1e-300)))).cast("int"))
+    sizes = kept.groupBy("width", "band").count().collect()
+    rare = [(r["width"], r["band"]) for r in sizes if r["count"] <= BAND_ROWS]
+    pairs = in_buckets(asked, kept, k, tables, probes)
+    if rare:
+        bands = F.broadcast(asked.sparkSession.createDataFrame(rare, "width int, band int"))
+        pairs = pairs.union(among_all(asked, kept.join(bands, ["width", "band"], "left_semi"), k))
+    found = stored(best_of(pairs, k), "nearest")
+    short = asked.join(found.where(F.col("rank") == k).select(F.col("query_id").alias("id")), "id", "left_anti")
+    if short.isEmpty():
+        return found
+    widths = F.broadcast(short.select("width").distinct())
+    return best_of(found.select("query_id", "id", "score").union(among_all(short, kept.join(widths, "width", "left_semi"), k)), k)

@@ -58,6 +58,28 @@ def test_nearest(spark):
     assert nearest(items.limit(0), items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(("count", "longest", "least"), [(21, 1, 1.0), (2000, 100, 0.95)])
+def test_nearest_of_few_and_of_unequal_vectors(spark, count, longest, least):
+    x = np.random.default_rng(2).normal(size=(count, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[0] *= longest
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    found = nearest(items.where("id % 20 = 1"), items).groupBy("query_id").agg(F.collect_set("id").alias("ids")).collect()
+    products = x @ x.T
+    np.fill_diagonal(products, -np.inf)
+    assert len(found) == len(range(1, count, 20)) and all(len(r["ids"]) == 20 for r in found)
+    assert np.mean([len(set(np.argsort(-products[r["query_id"]])[:20].tolist()) & set(r["ids"])) / 20 for r in found]) >= least
+
+
+def test_nearest_looks_further_when_buckets_give_too_few(spark):
+    x = np.random.default_rng(2).normal(size=(400, 64)) * 0.01 + np.eye(64)[0]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vector array<double>")
+    query = spark.createDataFrame([(1000, (-x[0]).tolist())], "id long, vector array<double>")
+    found = [r["id"] for r in nearest(query, items).orderBy("rank").collect()]
+    assert found == np.argsort(x @ x[0])[:20].tolist()
+
+
 def test_similar_groups(docs, texts):
     sets = {}
     for i, text in texts:
