@@ -1,8 +1,8 @@
 """Main text of web pages, by removing what a site repeats.
 
 A page is read into blocks of text. Each element outside the page's own article
-is hashed with all that it holds, Spark counts on how many pages of a host each
-hash occurs, and elements that recur across pages are deleted with their blocks.
+is hashed with all that it holds, Spark counts on how many different pages of a host
+each hash occurs, and elements that recur on enough of them are deleted with their blocks.
 What is left of menus, footers, adverts, forms, comments and the like, because
 their content changes or the host has few pages, is known by element name or class.
 """
@@ -18,8 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: An element on this many pages of a host belongs to the site's template.
-TEMPLATE_PAGES = 3
+from claimlens.llm.storage import stored
+
+#: An element on this many different pages of a host, and on this share of them, belongs to the site's template.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.1
 
 #: Elements whose content is never main text.
 SKIPPED = set("nav footer aside form script style noscript template head title iframe object svg canvas button select textarea dialog menu".split())
@@ -123,7 +125,7 @@ def read_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
     return [(text, beside, [digests[number] for number in around]) for text, beside, around in blocks]
 
 
-def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """The main text of each page, one block a line.
 
     ``pages`` has columns page_id, url and html; others are ignored. Returns
@@ -131,7 +133,9 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFra
     pages give an empty text. White space within a block becomes one space and
     character references are decoded. Pages with no host in their url count as
     one host. An element of the page outside its article is deleted if it occurs
-    with equal content on ``template_pages`` pages of the host.
+    with equal content on ``template_pages`` pages of the host and on
+    ``template_share`` of all its pages. Pages of equal text, such as one article
+    under several addresses, count as one page; menus and the like are no part of it.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,15 +149,23 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFra
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1), F.lit("")))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     read = rows.mapInPandas(parse, "page_id long, url string, host string, blocks array<struct<text:string,beside:boolean,within:array<long>>>")
-    return without_templates(read, template_pages)
+    return without_templates(read, template_pages, template_share)
 
 
-def without_templates(read: DataFrame, template_pages: int) -> DataFrame:
+def without_templates(read: DataFrame, template_pages: int, template_share: float) -> DataFrame:
     """Delete blocks inside elements that recur on a host's pages, and join the rest."""
     # Rows that share page and url share a host too, so what is deleted from one is a template in the other as well.
     read = read.withColumn("key", F.xxhash64("page_id", "url"))
-    elements = read.select("key", "host", F.explode(F.array_distinct(F.flatten(F.col("blocks.within")))).alias("element"))
-    recurring = elements.groupBy("host", "element").count().where(F.col("count") >= template_pages)
+    texts = F.filter("blocks", lambda b: ~b["beside"])
+    rows = read.select("key", F.xxhash64("host").alias("host"), texts.alias("texts")).where(F.size("texts") > 0)
+    within = F.array_distinct(F.flatten(F.col("texts.within")))
+    # The null element stands for the page itself, so its count is that of the host's pages.
+    counted = rows.select("host", F.xxhash64(F.col("texts.text")).alias("page"), F.explode(F.concat(F.array(F.lit(None).cast("long")), within)).alias("element"))
+    counts = counted.groupBy("host", "element").agg(F.count_distinct("page").alias("pages")).where(F.col("element").isNull() | (F.col("pages") >= template_pages))
+    counts = stored(counts, "elements")
+    hosts = counts.where("element is null").select("host", F.col("pages").alias("all_pages"))
+    recurring = counts.where("element is not null").join(hosts, "host").where(F.col("pages") >= template_share * F.col("all_pages")).select("host", "element")
+    elements = rows.select("key", "host", F.explode(within).alias("element"))
     deleted = elements.join(recurring, ["host", "element"], "left_semi").groupBy("key").agg(F.collect_set("element").alias("deleted"))
     none = F.array().cast("array<long>")
     kept = F.filter("blocks", lambda b: ~b["beside"] & ~F.arrays_overlap(b["within"], F.coalesce("deleted", none)))

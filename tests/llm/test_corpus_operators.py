@@ -188,6 +188,16 @@ def test_page_texts(spark):
     assert sorted((r["page_id"], r["text"]) for r in found.collect()) == [*((i, f"Title {i}\nFish & chips now\ntext {i}") for i in range(3)), (7, ""), (8, ""), (8, "All offers\nx")]
 
 
+def test_recurring_text_of_few_pages_is_no_template(spark):
+    def page(i, host, body):
+        return i, f"https://{host}.example/{i}", f"<body><div>Site menu</div>{body}</body>"
+
+    rows = [page(i, "copies", f"<div class=nav>{i}</div><div><p>One story</div>") for i in range(3)] + [page(i, "copies", f"<p>Other {i}") for i in range(3, 6)]
+    rows += [page(i, "quotes", f"<p>Story {i}" + "<p>A quote" * (i < 13)) for i in range(10, 60)]
+    found = {r["page_id"]: r["text"] for r in webtext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "One story" for i in range(3)} | {i: f"Other {i}" for i in range(3, 6)} | {i: f"Story {i}" + "\nA quote" * (i < 13) for i in range(10, 60)}
+
+
 @pytest.mark.parametrize(("label", "least"), [("quality", 0.95), ("toxic", 0.85)])
 def test_held_out_accuracy(spark, label, least):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
