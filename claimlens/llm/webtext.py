@@ -25,6 +25,10 @@ TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.1
 
 #: Elements whose content is never main text.
 SKIPPED = set("nav footer aside form script style noscript template head title iframe object svg canvas button select textarea dialog menu".split())
+#: Elements in which not even an article is main text; COMMENTS are others.
+BESIDE = set("nav footer aside template".split())
+#: Elements that may stand in a head; any other, or text, ends it.
+IN_HEAD = set("base link meta noscript object script style template title".split())
 #: Elements whose content is plain characters up to their end tag.
 RAW = set("script style textarea title noscript iframe".split())
 #: Elements without content.
@@ -38,10 +42,13 @@ ENDED_BY = {
 }
 #: Words in a class, id or role that mark menus, adverts, notices, comments and the like.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation"
     r"|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|sidenav|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
+#: Depth of an article that is never main text.
+BURIED = 1_000_000
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
@@ -50,12 +57,16 @@ def read_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
     """The page's text blocks in order: text, whether an element known to be beside the main text holds it, hashes of the elements around it.
 
     Elements within an article or main element are not hashed, so a passage that
-    several articles quote is never taken for a template.
+    several articles quote is never taken for a template. An article counts as main
+    text even within a form or an element whose class suggests a sidebar or the like,
+    since those may enclose the whole page; but if articles of a page lie in different
+    numbers of such elements, only those in the fewest do.
     """
     blocks: list[tuple[str, bool, list[int]]] = []  # with the numbers of the elements for now
     elements: list[list[int]] = []  # for each hashed element, its blocks
     names: list[str] = []
-    stack: list[tuple[str, bool, bool, int]] = []  # name, skipped, in an article, number of the element or -1
+    depths: list[int] = []  # of each block: how many elements beside the main text hold its article, or -1 outside articles
+    stack: list[tuple[str, bool, bool, int, int]] = []  # name, skipped, in an article, such elements around it, number of the element or -1
     line: list[str] = []
     inline = False  # whether the innermost element on the stack is an inline one
 
@@ -67,11 +78,14 @@ def read_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
             for number in around:
                 elements[number].append(len(blocks))
             blocks.append((text, bool(stack) and stack[-1][1], around))
+            depths.append(next((depth for element, _, _, depth, _ in reversed(stack) if element in ("article", "main")), -1))
 
     at, size = 0, len(html)
     while at < size:
         tag = TAG.search(html, at)
         text_end = tag.start() if tag else size
+        if stack and stack[-1][0] == "head" and (html[at:text_end].strip() or (tag and tag[2] and not tag[1] and tag[2].lower() not in IN_HEAD)):
+            stack.pop()
         if text_end > at and not (inline and stack[-1][1]):
             line.append(html[at:text_end])
         if not tag:
@@ -88,7 +102,7 @@ def read_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
                 stack.pop()
                 inline = bool(stack) and stack[-1][0] in INLINE
             elif not tag[1] and name not in VOID and (inline or MARKED.search(marks)):
-                stack.append((name, True, False, -1))  # an advert or the like within a line
+                stack.append((name, True, False, 0, -1))  # an advert or the like within a line
                 inline = True
             continue
         end_block()
@@ -104,9 +118,14 @@ def read_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
             stack.pop()
         if name in VOID or tag[3].endswith("/"):
             continue
-        skipped, article = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-        skipped = skipped or name in SKIPPED or (name == "header" and not article) or (name not in ("html", "body", "article", "main") and bool(MARKED.search(marks)))
-        article = article or name in ("article", "main")
+        skipped, article, depth = stack[-1][1:4] if stack else (False, False, 0)
+        if name in ("article", "main"):
+            article, skipped = True, depth >= BURIED
+            if name == "main" and not skipped:
+                depth = 0
+        elif name in SKIPPED or (name == "header" and not article) or (name not in ("html", "body") and MARKED.search(marks)):
+            skipped = True
+            depth += BURIED if name in BESIDE or COMMENTS.search(marks) else name != "form"
         number = -1
         if not (article or name in ("html", "body")):
             number = len(elements)
@@ -116,13 +135,14 @@ def read_blocks(html: str) -> list[tuple[str, bool, list[int]]]:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else size
             continue
-        stack.append((name, skipped, article, number))
+        stack.append((name, skipped, article, depth, number))
     end_block()
     while inline:
         stack.pop()
         inline = bool(stack) and stack[-1][0] in INLINE
     digests = [xxhash.xxh64_intdigest("\n".join([name, *(blocks[b][0] for b in held)])) - 2**63 for name, held in zip(names, elements, strict=True)]
-    return [(text, beside, [digests[number] for number in around]) for text, beside, around in blocks]
+    least = min((depth for (_, beside, _), depth in zip(blocks, depths, strict=True) if depth >= 0 and not beside), default=0)
+    return [(text, beside or depth > least, [digests[number] for number in around]) for (text, beside, around), depth in zip(blocks, depths, strict=True)]
 
 
 def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:

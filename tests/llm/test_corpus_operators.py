@@ -198,6 +198,23 @@ def test_recurring_text_of_few_pages_is_no_template(spark):
     assert found == {i: "One story" for i in range(3)} | {i: f"Other {i}" for i in range(3, 6)} | {i: f"Story {i}" + "\nA quote" * (i < 13) for i in range(10, 60)}
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<html><head><title>t</title><meta charset=utf-8><body><p>Story", "Story"),
+        ("<head><title>t</title><article>Story</article>", "Story"),
+        ("<head><title>t</title>Story", "Story"),
+        ("<body><form><input><nav>n</nav><article>Story</article></form>", "Story"),
+        ("<div class='has-sidebar'><p>Story</div><div class=sidebar>s</div>", "Story"),
+        ("<div class='layout sidebar'><main>Story<div class=related><article>Other</article></div></main></div>", "Story"),
+        ("<div class=widget><article>Story</article><div class=related><article>Other</article></div></div>", "Story"),
+        ("<article>Story</article><div class=comments><article>Reply</article></div><aside><article>Other</article></aside>", "Story"),
+    ],
+)
+def test_what_encloses_an_article_does_not_hide_it(html, text):
+    assert [block for block, beside, _ in webtext.read_blocks(html) if not beside] == [text]
+
+
 @pytest.mark.parametrize(("label", "least"), [("quality", 0.95), ("toxic", 0.85)])
 def test_held_out_accuracy(spark, label, least):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
