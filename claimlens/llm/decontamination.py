@@ -24,6 +24,8 @@ from claimlens.llm.textudf import by_text
 
 #: Share of an item's BM25 weight that a passage must cover, and of its question's and answer's word triples.
 MIN_SCORE, MIN_OVERLAP = 0.5, 0.6
+#: Words that a question and an answer have at least: one word changed within so many leaves more than MIN_OVERLAP of their triples.
+PART_WORDS = 10
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 4
 #: Items in one index, which goes to every executor; more items are searched in turns.
@@ -52,9 +54,13 @@ def overlap(part: np.ndarray, passage: np.ndarray) -> float:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's text up to its last line or sentence, and that; a single sentence is a question alone."""
+    """An item's text, and its last lines or sentences, as few as have PART_WORDS words; an item too short for two such parts is a question alone."""
     parts = re.split(r"(?<=[.!?:])\s+|\n+", text.strip())
-    return (text.strip(), "") if len(parts) < 2 else (" ".join(parts[:-1]), parts[-1])
+    before = np.cumsum(np.diff(hashed_words(parts)[1]))  # words up to the end of each part
+    cut = int(np.searchsorted(before, before[-1] - PART_WORDS, "right"))
+    if cut == 0 or before[cut - 1] < PART_WORDS:
+        return text.strip(), ""
+    return " ".join(parts[:cut]), " ".join(parts[cut:])
 
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

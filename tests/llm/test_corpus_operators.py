@@ -144,6 +144,14 @@ def test_benchmark_leaks(spark, docs, texts):
     assert decontamination.with_leaks(docs, items.limit(0)).count() == len(texts)
 
 
+def test_a_changed_word_in_a_short_last_sentence_hides_no_leak():
+    item = "The old mill of Brenford stands by a river that comes down from the northern hills. Anna rows past it on every Sunday of the summer. Which river is it? The Tarn."
+    index = decontamination.ItemIndex([(1, item), (2, "How many legs has a spider that lost one? Seven.")])
+    texts = [item.replace("Tarn", "Tern"), item.replace(" The Tarn.", ""), "How many legs has a spider that lost one? 7.", item[:84]]
+    assert [[leak["item_id"] for leak in leaks] for leaks in index.leaks(texts)] == [[1], [1], [2], []]
+    assert decontamination.question_and_answer(item)[1] == item[item.index("Anna") :]
+
+
 def test_licences(spark, docs):
     notice = licences.TEMPLATES["MIT text"].replace("free of charge, ", "")
     rows = docs.union(spark.createDataFrame([(100, "Intro. " + notice + " Outro.", 1, "x")], DOCS))
