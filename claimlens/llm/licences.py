@@ -2,16 +2,19 @@
 
 Fingerprints of all word runs of the templates form an inverted index. Of each
 document only winnowed fingerprints are looked up: the least hash in every window
-of neighbouring word runs. Each hit proposes a template at a place, and a banded
+of neighbouring word runs, and those of templates too short for that. Each hit proposes a template at a place, and a banded
 alignment of words then tells which part of the template stands there, and where.
 """
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.llm.decontamination import DIGIT
+from claimlens.llm.decontamination import DIGIT, spread
 from claimlens.llm.texthash import LETTER, Bytes, among, run_hashes, runs
 from claimlens.llm.textudf import by_text
 
@@ -21,43 +24,8 @@ RUN_WORDS, WINDOW = 3, 2
 BAND = 12
 MIN_COVERAGE = 0.8
 
-#: Wordings by which licences are declared or granted.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 header": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at '
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
-        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.'
-    ),
-    "MIT": "Released under the MIT License.",
-    "MIT text": (
-        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
-        "persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies "
-        'or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
-        "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
-    ),
-    "BSD text": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code "
-        "must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
-        "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
-    ),
-    "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
-        "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."
-    ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 notice": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
-}
+#: Wordings by which licences are declared or granted and rights reserved, and whole licences, by name.
+TEMPLATES = json.loads(files("claimlens.llm").joinpath("licences.json").read_text("utf-8"))
 MATCHES = "array<struct<template:string,coverage:double,start:long,end:long>>"
 
 
@@ -110,6 +78,8 @@ class TemplateIndex:
                 self.words.append(words)
         rows.sort()
         self.prints = np.array([r[0] for r in rows], np.uint64)
+        self.sizes = [len(words) for words in self.words]
+        self.short = self.prints[[self.sizes[r[1]] < RUN_WORDS + WINDOW - 1 for r in rows]] if rows else self.prints
         self.template, self.place = np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows], np.int64)
 
     def matches(self, texts: list[str], min_coverage: float) -> list[list[dict]]:
@@ -123,22 +93,31 @@ class TemplateIndex:
             ahead, behind = np.ones(len(prints), bool), np.ones(len(prints), bool)
             ahead[:-away], behind[away:] = prints[:-away] <= prints[away:], prints[away:] <= prints[:-away]
             least &= ahead | behind
-        hits = np.flatnonzero(least)
+        hits = np.flatnonzero(least | among(prints, self.short))
         hits = hits[among(prints[hits], self.prints)]
         found: list[dict] = [{} for _ in texts]
-        for hit in hits.tolist():
-            text = int(np.searchsorted(first, hit, "right")) - 1
-            for row in range(np.searchsorted(self.prints, prints[hit]), np.searchsorted(self.prints, prints[hit], "right")):
-                template, shift = int(self.template[row]), hit - int(self.place[row]) - int(first[text])
-                known = found[text].setdefault(template, [])
-                if any(abs(shift - s) <= BAND // 2 for s, _ in known):
-                    continue
-                places = aligned(self.words[template], words[first[text] : first[text + 1]], shift)
-                known.append((shift, places))
+        low, high = np.searchsorted(self.prints, prints[hits]), np.searchsorted(self.prints, prints[hits], "right")
+        row, hit = spread(low, high - low), np.repeat(hits, high - low)
+        text, template = np.searchsorted(first, hit, "right") - 1, self.template[row]
+        shift = hit - self.place[row] - first[text]
+        # All hits of a template near one shift stand together in these numbers.
+        room = len(words) + max(self.sizes, default=0) + 2 * BAND
+        near = (text * len(self.names) + template) * 2 * room + shift + room
+        ordered = np.sort(near)
+        votes = np.searchsorted(ordered, near + BAND, "right") - np.searchsorted(ordered, near - BAND)
+        # If words are changed one by one, (4 * coverage - 3) / 2 hits per template word are left at least; half of them will do.
+        size = np.array(self.sizes, np.int64)[template]
+        hopeful = np.flatnonzero((votes >= (4 * min_coverage - 3) / 4 * size) & (np.diff(first)[text] >= min_coverage * size))
+        tried = set()
+        for at in hopeful[np.argsort(-votes[hopeful], kind="stable")].tolist():
+            if not any(int(near[at]) + d in tried for d in range(-(BAND // 2), BAND // 2 + 1)):
+                tried.add(int(near[at]))
+                t = int(text[at])
+                found[t].setdefault(int(template[at]), []).append(aligned(self.words[template[at]], words[first[t] : first[t + 1]], int(shift[at])))
         result = []
         for text, by_template in enumerate(found):
             rows = []
-            for template, places in ((t, p) for t, known in by_template.items() for _, p in known):
+            for template, places in ((t, p) for t, known in by_template.items() for p in known):
                 size = len(self.words[template])
                 if len(places) >= min_coverage * size:
                     a, b = begin[first[text] + places[0]], end[first[text] + places[-1]]

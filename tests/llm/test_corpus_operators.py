@@ -160,6 +160,16 @@ def test_licences(spark, docs):
     assert found[0]["coverage"] > 0.95
 
 
+def test_reserved_rights_and_whole_licences():
+    index = licences.TemplateIndex(sorted(licences.TEMPLATES.items()))
+    names = ["Apache-2.0 text", "GPL-2.0 text", "GPL-3.0 text", "LGPL-3.0 text", "AGPL-3.0 text", "EPL-2.0", "BSL-1.0 text", "Zlib text"]
+    found = index.matches([f"Some text. {licences.TEMPLATES[name]}" for name in names], 0.8)
+    assert [[m["template"] for m in matches] for matches in found] == [[name] for name in names]
+    rng = random.Random(4)
+    found = index.matches([f"{words(rng, 5)} All rights reserved. {words(rng, 5)}" for _ in range(50)], 0.8)
+    assert [[m["template"] for m in matches] for matches in found] == [["All rights reserved"]] * 50
+
+
 def test_packing_round_trip(docs, texts):
     from tokenizers import Tokenizer
 
