@@ -12,7 +12,8 @@ text, word by word.
 from __future__ import annotations
 
 import re
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -68,24 +69,49 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
+class ItemStatistics(NamedTuple):
+    """What scores need to know of all items: terms (sorted) with the number of items that have them, items with words, their words, the longest one's."""
+
+    terms: np.ndarray
+    spread: np.ndarray
+    items: int
+    words: int
+    longest: int
+
+    @classmethod
+    def of(cls, texts: list[str]) -> ItemStatistics:
+        words, starts = hashed_words(texts)
+        lengths = np.diff(starts)
+        terms, term = np.unique(words, return_inverse=True)
+        pairs = np.unique(term * max(1, len(texts)) + np.repeat(np.arange(len(texts)), lengths))
+        return cls(terms, np.bincount(pairs // max(1, len(texts)), minlength=len(terms)), int((lengths > 0).sum()), int(lengths.sum()), int(lengths.max(initial=0)))
+
+    def merged(self, other: ItemStatistics) -> ItemStatistics:
+        terms, which = np.unique(np.concatenate([self.terms, other.terms]), return_inverse=True)
+        spread = np.bincount(which, np.concatenate([self.spread, other.spread]), len(terms)).astype(np.int64)
+        return ItemStatistics(terms, spread, self.items + other.items, self.words + other.words, max(self.longest, other.longest))
+
+
 class ItemIndex:
     """Postings of terms with normalized BM25 weights, their maxima by block of items and overall."""
 
-    def __init__(self, items: list[tuple[int, str]], min_score: float = MIN_SCORE):
+    def __init__(self, items: list[tuple[int, str]], min_score: float = MIN_SCORE, known: ItemStatistics | None = None):
+        """``known`` describes all items where these are only some of them."""
         self.min_score = min_score
+        known = known or ItemStatistics.of([text for _, text in items])
         words, starts = hashed_words([text for _, text in items])
         full = np.flatnonzero(np.diff(starts) > 0)
         self.ids = np.array([items[i][0] for i in full], np.int64)
         self.parts = [[hashed_words([part])[0] for part in question_and_answer(items[i][1])] for i in full]
         lengths = np.diff(starts)[full]
         owner = np.repeat(np.arange(len(full)), lengths)
-        self.passage = max(16, int(lengths.max(initial=0)))
+        self.passage = max(16, known.longest)
         self.terms, term = np.unique(words, return_inverse=True)
         posting, counts = np.unique(term * max(1, len(full)) + owner, return_counts=True)
         term, item = posting // max(1, len(full)), posting % max(1, len(full))
-        spread_over = np.bincount(term, minlength=len(self.terms))
-        rarity = np.log(1 + (len(full) - spread_over + 0.5) / (spread_over + 0.5))
-        weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[item] / max(1, lengths.mean() if len(lengths) else 1)))
+        spread_over = known.spread[np.searchsorted(known.terms, self.terms)]
+        rarity = np.log(1 + (known.items - spread_over + 0.5) / (spread_over + 0.5))
+        weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[item] / max(1, known.words / max(1, known.items))))
         self.weight = weight / np.bincount(item, weight, len(full))[item]
         self.item, self.first = item, np.searchsorted(term, np.arange(len(self.terms) + 1))
 
@@ -180,9 +206,16 @@ def with_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     session = docs.sparkSession
     items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     turns = -(-items.count() // INDEX_ITEMS)
+
+    def part(turn: int) -> list[tuple[int, str]]:
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn) if turns > 1 else items
+        return sorted((r["item_id"], r["text"]) for r in rows.collect())
+
+    known = None
+    if turns > 1:  # scores must not depend on which items share an index
+        known = reduce(ItemStatistics.merged, (ItemStatistics.of([text for _, text in part(turn)]) for turn in range(turns)))
     found = []
     for turn in range(turns):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).collect() if turns > 1 else items.collect()
-        index = session.sparkContext.broadcast(ItemIndex(sorted((r["item_id"], r["text"]) for r in rows), min_score))
+        index = session.sparkContext.broadcast(ItemIndex(part(turn), min_score, known))
         found.append(by_text(partial(leaks_of, index, min_overlap), LEAKS))
     return docs.withColumn("leaks", F.concat(*found) if found else F.array().cast(LEAKS))

@@ -152,6 +152,20 @@ def test_a_changed_word_in_a_short_last_sentence_hides_no_leak():
     assert decontamination.question_and_answer(item)[1] == item[item.index("Anna") :]
 
 
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(6)
+    items = [(i, words(rng, 10 + 5 * i) + " common words of all items") for i in range(12)]
+    texts = spark.createDataFrame([(i, words(rng, 30) + " " + " ".join(text.split()[: 8 + 4 * i])) for i, text in items], "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        return {(r["doc_id"], r["item_id"]): r["score"] for r in decontamination.with_leaks(texts, table).select("doc_id", F.inline("leaks")).collect()}
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 4)
+    assert whole and found() == pytest.approx(whole)
+
+
 def test_licences(spark, docs):
     notice = licences.TEMPLATES["MIT text"].replace("free of charge, ", "")
     rows = docs.union(spark.createDataFrame([(100, "Intro. " + notice + " Outro.", 1, "x")], DOCS))
