@@ -2,7 +2,8 @@
 
 Two suffixes agree for ``length`` bytes exactly if neighbours in the suffix array
 do. The array is never built whole. Suffixes fall into buckets by a hash of their
-first bytes, and each task sorts one bucket at a time. Which suffixes need sorting,
+first bytes, and each task sorts one bucket at a time, by 64-bit hashes of the
+strings: only whether they are equal matters, not which comes first. Which suffixes need sorting,
 and how long ties are settled, rests on a difference cover: positions whose
 remainders by PERIOD are in COVER. For any two positions there is a distance below
 PERIOD at which both meet the cover, so
@@ -13,7 +14,7 @@ PERIOD at which both meet the cover, so
   every suffix up to the next such position. Only one of equals, the first, still
   shows its suffixes to the others.
 
-What is left, mostly at the ends of repeated passages, is sorted suffix by suffix.
+What is left, mostly at the ends of repeated passages, is compared suffix by suffix.
 """
 
 from __future__ import annotations
