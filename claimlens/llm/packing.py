@@ -8,9 +8,7 @@ padding and no sequence ever holds text of two documents.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,80 +16,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.texthash import Bytes, chunks
+from claimlens.llm.words import Lists, SeenWords, byte_level_coder, word_starts
 
 MAX_LENGTH = 1024
 #: Distinct words whose ids a Python worker remembers before it starts afresh, which bounds its memory.
 CACHED_WORDS = 2_000_000
 #: Characters encoded at once; each turn copies the words remembered.
-ENCODED_TOGETHER = 1_000_000
-
-
-#: How byte-level BPE of this family splits a text before it merges bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ENCODED_TOGETHER = 2_000_000
 
 
 class WordCachingEncoder:
-    """Gives the ids of a byte-level BPE tokenizer, encoding each distinct word once.
+    """Gives the ids that the tokenizers library gives, encoding each distinct word once.
 
-    Such a tokenizer never joins a word with the next across a space between two
-    visible characters, so the ids of a text are those of its words in a row.
-    Strings of special tokens are ordinary text.
+    Texts that hold the string of a special token are left to that library, which
+    puts the special id in its place.
     """
 
     def __init__(self, path: str):
-        import tiktoken
-
-        with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        # The file writes bytes as characters: printable ones as themselves, the others from 256 on.
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in set(printable)]
-        byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items() if not token.startswith("<|")}
-        self.coder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        from tokenizers import Tokenizer
+
+        self.coder = byte_level_coder(path)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.clear()
 
     def clear(self) -> None:
-        self.known = np.empty(0, np.uint64)  # sorted hashes of the words seen
-        self.places = np.empty(0, np.int64)  # where each one's ids begin in starts
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    @staticmethod
-    def word_starts(text: Bytes) -> np.ndarray:
-        """Where texts begin, and each space with a visible character on both sides."""
-        data, last = text.data, len(text.data) - 1
-        space = np.flatnonzero(data == 32)
-        space = space[(space > 2) & (space < last)]
-        before, after = data[space - 1], data[space + 1]
-        # Spaces outside ASCII begin with one of these bytes, as do visible characters; such places are left whole.
-        rare = np.zeros(256, bool)
-        rare[[0xC2, 0xE1, 0xE2, 0xE3]] = True
-        sure = (before > 32) & (after > 32) & ~rare[after] & ((before < 128) | ~(rare[data[space - 2]] | rare[data[space - 3]]))
-        return np.union1d(text.starts[:-1][np.diff(text.starts) > 0], space[sure])
+        self.seen, self.ids = SeenWords(), Lists(np.uint32)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.seen) > CACHED_WORDS:
             self.clear()
         text = Bytes([t.encode("utf-8", "replace") for t in texts])
-        begin = self.word_starts(text)
+        begin = word_starts(text)
         end = np.append(begin[1:], len(text.data))[: len(begin)]
-        words, first, which = np.unique(text.hashes(begin, end), return_index=True, return_inverse=True)
-        at = np.searchsorted(self.known, words)
-        new = np.flatnonzero(self.known[np.minimum(at, len(self.known) - 1)] != words) if len(self.known) else np.arange(len(words))
+        numbers, new = self.seen.look_up(text.hashes(begin, end))
         if len(new):
-            encode, raw = self.coder.encode_ordinary, text.raw
-            coded = [encode(raw[a:b].decode()) for a, b in zip(begin[first[new]].tolist(), end[first[new]].tolist(), strict=True)]
-            self.known = np.insert(self.known, at[new], words[new])
-            self.places = np.insert(self.places, at[new], np.arange(len(new)) + len(self.starts) - 1)
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
-        places = self.places[np.searchsorted(self.known, words)][which]
-        starts, lengths = self.starts[places], self.starts[places + 1] - self.starts[places]
-        before = np.cumsum(lengths) - lengths
-        ids = self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
-        return np.split(ids, np.append(before, len(ids))[np.searchsorted(begin, text.starts[1:-1])])
+            edge = np.isin(begin, text.starts)
+            alone = edge | np.append(edge[1:], True)
+            self.ids.append(*self.coder.ids_of(text.raw, begin[new], end[new], alone[new]))
+        ids, starts = self.ids.take(numbers)
+        parts = np.split(ids, starts[np.searchsorted(begin, text.starts[1:-1])])
+        for i, t in enumerate(texts):
+            if any(token in t for token in self.special):
+                parts[i] = np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, np.uint32)
+        return parts
+
 
 def piece_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
     """Powers of two that add up to ``n``, longest first."""

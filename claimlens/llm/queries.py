@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, labelled, licences, nearest, packing, quality, repeats, similar, toxicity, webtext
+from claimlens.llm import alignment, decontamination, exact_copies, labelled, licences, nearest, packing, quality, repeats, similar, toxicity, webtext, whitening
 
 GOOD_QUALITY, TOXIC = 0.7, 0.3
 
@@ -16,6 +16,11 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def run_nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
@@ -43,7 +48,7 @@ def run_toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens in sequences of power-of-two length, with a checksum of each piece's ids."""
-    pieces = packing.pack_documents(table(spark, base_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack_documents(table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
@@ -80,3 +85,22 @@ def run_remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.join(found, "key", "left").select(
         "doc_id", "n_bytes", F.coalesce("removed", zero).alias("n_removed"), F.coalesce("n", zero).alias("n_spans"), F.coalesce("rest", "whole").alias("kept_sha256")
     )
+
+
+def run_whiten_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the eight components of largest variance, scaled to variance one."""
+    vectors = table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors).withColumnRenamed("id", "vec_id")
+
+
+def run_exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the one that stays of its exact copies, and a digest of its text without white space."""
+    documents = table(spark, base_dir, "documents").select("doc_id", "text", F.sha2(exact_copies.normalised(), 256).alias("text_sha256"))
+    return exact_copies.mark_copies(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def run_align_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up in every document, with a digest of the groups."""
+    found = alignment.align_tokens(table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")

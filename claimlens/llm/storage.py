@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,20 +32,34 @@ def parts_for(texts: DataFrame, characters: int) -> int:
     return max(texts.sparkSession.sparkContext.defaultParallelism, -(-total // characters))
 
 
-#: Size of the bitmap that `likely` sends to every executor: 8 MB whatever the tables' size.
+#: Size of the bitmap that `likely` and `maybe_among` send to every executor: 8 MB whatever the tables' size.
 BITMAP_BITS = 1 << 26
 WORD_BITS = 1 << 15
 
 
-def likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """``rows`` whose ``column`` may be among those of ``wanted``, to spare a join from moving all the others.
+def maybe_among(rows: DataFrame, value: Column, wanted: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a column ``name`` that is true if ``value`` may be in the only column of ``wanted``.
 
-    A hash of each wanted value sets a bit of a bitmap of fixed size. No wanted row
-    is lost; some others stay, and more of them the fuller the bitmap is.
+    A hash of each wanted value sets a bit of a bitmap of fixed size, which goes to
+    every task. It is false only for values that are not wanted; of those, more are
+    true the fuller the bitmap is.
     """
-    place = F.pmod(F.xxhash64(column), F.lit(BITMAP_BITS))
-    word, at = (place / WORD_BITS).cast("int").alias("_word"), place % WORD_BITS
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS))
+        return (bit / WORD_BITS).cast("int").alias("_word"), bit % WORD_BITS
+
+    word, at = place(F.col(wanted.columns[0]))
     words = stored(wanted.select(word, at.alias("_at")).groupBy("_word").agg(F.bitmap_construct_agg("_at").alias("_bits")), "bitmap")
+    word, at = place(value)
     byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.select("*", word).join(F.broadcast(words), "_word")
-    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(rows.columns)
+    found = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    return found.withColumn(name, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("_word", "_bits")
+
+
+def likely(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` may be among those of ``wanted``, to spare a join from moving all the others.
+
+    No wanted row is lost; some others stay, as `maybe_among` says.
+    """
+    return maybe_among(rows, F.col(column), wanted.select(column), "_likely").where("_likely").select(rows.columns)
