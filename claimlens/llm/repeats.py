@@ -5,12 +5,12 @@ do. The array is never built whole. Suffixes fall into buckets by a hash of thei
 first bytes, and each task sorts one bucket at a time, by 64-bit hashes of the
 strings: only whether they are equal matters, not which comes first. Which suffixes need sorting,
 and how long ties are settled, rests on a difference cover: positions whose
-remainders by PERIOD are in COVER. For any two positions there is a distance below
-PERIOD at which both meet the cover, so
+remainders by a period are in a fixed set. For any two positions there is a distance
+below the period at which both meet the cover, so
 
 * strings that agree for ``length`` bytes hold cover positions from which the next
-  ``length - PERIOD + 1`` bytes agree. Suffixes without such a position near are out.
-* cover positions that agree for ``length + PERIOD - 1`` bytes (equal ranks) settle
+  ``length - period + 1`` bytes agree. Suffixes without such a position near are out.
+* cover positions that agree for ``length + period - 1`` bytes (equal ranks) settle
   every suffix up to the next such position. Only one of equals, the first, still
   shows its suffixes to the others.
 
@@ -30,9 +30,12 @@ from claimlens.llm.storage import likely, parts_for, stored
 from claimlens.llm.texthash import Bytes, chunks, split_by
 
 LENGTH = 400
-#: A perfect difference set: the differences of its members modulo PERIOD are all numbers below PERIOD.
-PERIOD = 183
-COVER = np.array([0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175])
+#: Perfect difference sets by period: the differences of the members modulo the period are all numbers below it.
+COVERS = {
+    31: [1, 5, 11, 24, 25, 27],
+    91: [0, 1, 3, 9, 27, 49, 56, 61, 77, 81],
+    183: [0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175],
+}
 
 #: Characters of text whose suffixes a task prepares at once.
 SORTED_TOGETHER = 6_000_000
@@ -41,12 +44,20 @@ SUFFIXES = "part int, hashes binary, weights binary, keys binary, sizes binary,
 REPEATED = "key binary, hashes binary, first binary"
 
 
-def cover_positions(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def period_for(length: int) -> int:
+    """The longest period that fits twice into ``length``; the longer, the fewer positions are in the cover."""
+    fitting = [period for period in COVERS if 2 * period <= length]
+    if not fitting:
+        raise ValueError(f"length must be at least {2 * min(COVERS)}")
+    return max(fitting)
+
+
+def cover_positions(sizes: np.ndarray, length: int, period: int) -> tuple[np.ndarray, np.ndarray]:
     """Cover positions of each text from which ``length`` bytes follow, and how many each text has."""
-    room = np.maximum(sizes - length + 1, 0)
-    counts = room // PERIOD * len(COVER) + np.searchsorted(COVER, room % PERIOD)
+    cover, room = np.array(COVERS[period]), np.maximum(sizes - length + 1, 0)
+    counts = room // period * len(cover) + np.searchsorted(cover, room % period)
     number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return number // len(COVER) * PERIOD + COVER[number % len(COVER)], counts
+    return number // len(cover) * period + cover[number % len(cover)], counts
 
 
 def suffix_rows(hashes: np.ndarray, counts: np.ndarray, keys: list[bytes], parts: int, short: bool) -> Iterator[pd.DataFrame]:
@@ -158,21 +169,21 @@ class Suspect:
 
     def __init__(self, text: bytes, sieved: np.ndarray, ranks: np.ndarray, first: np.ndarray, parts: int, length: int):
         self.text, size = Bytes([text]), len(text)
-        self.size, self.length = size, length
+        self.size, self.length, period = size, length, period_for(length)
         room = max(0, size - length + 1)
         # Suffixes that have a cover position with a repeated string within reach.
-        short = length - PERIOD + 1
-        at, _ = cover_positions(np.array([size]), short)
+        short = length - period + 1
+        at, _ = cover_positions(np.array([size]), short, period)
         hashes = self.text.hashes(at, at + short)
         hashes = (hashes >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
-        self.open = marked(at[np.isin(hashes, sieved)] - PERIOD + 1, PERIOD, room)
+        self.open = marked(at[np.isin(hashes, sieved)] - period + 1, period, room)
         # Cover positions whose rank can settle some of these.
-        at, _ = cover_positions(np.array([size]), length + PERIOD - 1)
+        at, _ = cover_positions(np.array([size]), length + period - 1, period)
         reach = np.concatenate([[0], np.cumsum(self.open)])
-        self.ranked = at[reach[np.minimum(at + PERIOD, room)] > reach[np.minimum(at, room)]]
-        self.ranks = self.text.hashes(self.ranked, self.ranked + length + PERIOD - 1)
-        self.settled = marked(self.ranked[np.isin(self.ranks, ranks)], PERIOD, room)
-        shown = marked(self.ranked[np.isin(self.ranks, ranks[first])], PERIOD, room)
+        self.ranked = at[reach[np.minimum(at + period, room)] > reach[np.minimum(at, room)]]
+        self.ranks = self.text.hashes(self.ranked, self.ranked + length + period - 1)
+        self.settled = marked(self.ranked[np.isin(self.ranks, ranks)], period, room)
+        shown = marked(self.ranked[np.isin(self.ranks, ranks[first])], period, room)
         self.sorted = np.flatnonzero(self.open & ~self.settled | shown)
         self.suffixes = self.text.hashes(self.sorted, self.sorted + length)
 
@@ -191,16 +202,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     bytes: all bytes covered by such strings, which may overlap), kept (the other
     bytes). A text that occurs in several rows repeats as a whole if it is long
     enough. Null and shorter texts have nothing to remove. ``length`` must be at
-    least twice PERIOD.
+    least twice the shortest period.
     """
-    if length < 2 * PERIOD:
-        raise ValueError(f"length must be at least {2 * PERIOD}")
+    period = period_for(length)
     texts = docs.select(F.col("text").cast("string").alias("text")).where(F.octet_length("text") >= length).withColumn("key", F.unhex(F.md5("text")))
     parts = parts_for(texts, 10_000_000)
 
     def sieve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch, short = batch.drop_duplicates("key"), length - PERIOD + 1
+            batch, short = batch.drop_duplicates("key"), length - period + 1
             texts, keys = batch["text"].tolist(), batch["key"].tolist()
             del batch
             for first, last in chunks(texts, SORTED_TOGETHER):
@@ -208,7 +218,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 raw = [t.encode("utf-8", "replace") for t in texts[first:last]]
                 for a, b in chunks(raw):
                     text = Bytes(raw[a:b])
-                    at, n = cover_positions(np.diff(text.starts), short)
+                    at, n = cover_positions(np.diff(text.starts), short, period)
                     at += np.repeat(text.starts[:-1], n)
                     hashes.append(text.hashes(at, at + short))
                     counts.append(n)

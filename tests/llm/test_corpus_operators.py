@@ -116,23 +116,25 @@ def test_no_wanted_row_is_lost(spark):
     assert set(range(0, 20_000, 7)) <= found and len(found) < 3_000
 
 
-def test_repeated_strings(docs, texts):
-    counts = Counter(t.encode()[i : i + 400] for _, t in texts if t for i in range(len(t.encode()) - 399))
+@pytest.mark.parametrize("length", [400, 240, 70])
+def test_repeated_strings(docs, texts, length):
+    counts = Counter(t.encode()[i : i + length] for _, t in texts if t for i in range(len(t.encode()) - length + 1))
     wanted = {}
     for _, text in texts:
         raw = (text or "").encode()
-        gone = {j for i in range(len(raw) - 399) if counts[raw[i : i + 400]] > 1 for j in range(i, i + 400)}
+        gone = {j for i in range(len(raw) - length + 1) if counts[raw[i : i + length]] > 1 for j in range(i, i + length)}
         if gone:
             wanted[hashlib.md5(raw).digest()] = bytes(b for j, b in enumerate(raw) if j not in gone)
-    found = {bytes(r["key"]): bytes(r["kept"]) for r in repeats.repeated_spans(docs).collect()}
+    found = {bytes(r["key"]): bytes(r["kept"]) for r in repeats.repeated_spans(docs, length).collect()}
     assert found == wanted
-    cut = repeats.without_repeats(docs)
+    cut = repeats.without_repeats(docs, length)
     assert cut.columns == docs.columns and cut.count() == len(texts)
-    assert repeats.repeated_spans(docs.limit(0)).count() == 0
+    assert repeats.repeated_spans(docs.limit(0), length).count() == 0
 
 
-def test_the_cover_meets_every_distance():
-    assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
+@pytest.mark.parametrize(("period", "cover"), repeats.COVERS.items())
+def test_the_cover_meets_every_distance(period, cover):
+    assert {(a - b) % period for a in cover for b in cover} == set(range(period)) and cover == sorted(cover)
 
 
 def test_benchmark_leaks(spark, docs, texts):
