@@ -16,6 +16,10 @@ from claimlens.llm.queries import GOOD_QUALITY, table
 from claimlens.llm.storage import stored
 
 
+#: Bytes from which on a repeated string is cut out. Fifty words have about 300, hardly ever less than this.
+PASSAGE = 240
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the votes of labelled ones reject."""
     rows = labelled.labelled_sample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), "quality", quality.MAX_ROWS)
@@ -30,7 +34,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that stand in several places; every document stays."""
-    return repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return repeats.without_repeats(docs, PASSAGE).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
