@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from claimlens.functions import prompts as pr
 from claimlens.functions import rules as rl
 from claimlens.functions import text as tx
+from claimlens.operators import approximate_join as aj
 from claimlens.operators import detectors as dt
 from claimlens.operators import index as ix
 from claimlens.operators import knowledge as kb
@@ -24,8 +25,11 @@ from claimlens.operators import rings
 from claimlens.operators import search as se
 from claimlens.operators import traces as tr
 from claimlens.plans import analysis as an
+from claimlens.plans import fraud_model as fm
 from claimlens.plans import guide_search as gq
 from claimlens.plans import guide_sync as gs
+from claimlens.plans import member_paths as mp
+from claimlens.plans import refresh as rf
 from claimlens.plans import reports as rp
 from claimlens.plans import screening as sc
 from claimlens.sources import claims as cl
@@ -33,6 +37,7 @@ from claimlens.sources import guides as gd
 from claimlens.sources import snapshots as sn
 from claimlens.sources import uploads as up
 from claimlens.sources.logtable import file_system
+from claimlens.sources.named import replace_table
 from claimlens.sources.tables import output_root, read_table, store_table, table_location, write_snapshot
 
 
@@ -116,6 +121,15 @@ def run_load_claims_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.load_claims_table(spark, f"{base_dir.rstrip('/')}/claims.parquet")
 
 
+def run_refresh_claim_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild all stored tables and count what a new session finds under their names."""
+    return rf.refresh_claim_tables(cl.read_claims_feed(spark, f"{base_dir.rstrip('/')}/claims.parquet"), replies(spark, base_dir), read_table(spark, base_dir, "guide_files"))
+
+
+def run_train_fraud_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fm.train_fraud_classifier(claims(spark, base_dir))
+
+
 def run_parse_model_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     from claimlens.functions.replies import parse_model_replies
 
@@ -123,7 +137,7 @@ def run_parse_model_replies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_analyze_claims_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store_table(an.analyze_claims(claims(spark, base_dir), replies(spark, base_dir)), "fraud_analysis")
+    return replace_table(an.analyze_claims(claims(spark, base_dir), replies(spark, base_dir)), "fraud_analysis")
 
 
 def run_claims_complete(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -292,6 +306,18 @@ def run_provider_rings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rings.provider_rings(claims(spark, base_dir))
 
 
+def run_provider_rings_bounded(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rings.provider_rings_bounded(claims(spark, base_dir))
+
+
+def run_claimant_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mp.claimant_history(claims(spark, base_dir))
+
+
+def run_referral_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mp.referral_flows(claims(spark, base_dir))
+
+
 def run_run_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored flags of all detectors."""
     tables = ["holidays", "providers", "provider_exclusions"]
@@ -416,7 +442,7 @@ def run_extract_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_build_knowledge_base(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store_table(kb.knowledge_base(_guide_files(spark, base_dir)), "knowledge_base")
+    return replace_table(kb.knowledge_base(_guide_files(spark, base_dir)), "fraud_cases_kb")
 
 
 def run_knowledge_base_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,7 +450,7 @@ def run_knowledge_base_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_index_knowledge_base(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store_table(ix.build_index(knowledge_chunks(spark, base_dir)), "guide_index")
+    return replace_table(ix.build_index(knowledge_chunks(spark, base_dir)), "fraud_cases_index")
 
 
 def _vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,6 +471,14 @@ def run_similarity_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.similarity_join(_vectors(spark, base_dir), 3)
 
 
+def run_similarity_join_lsh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return aj.similarity_join_lsh(_vectors(spark, base_dir))
+
+
+def run_similarity_join_lsh_recall(spark: SparkSession, base_dir: str) -> DataFrame:
+    return aj.similarity_join_lsh_recall(_vectors(spark, base_dir))
+
+
 def run_rank_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     hits = se.vector_search(_vectors(spark, base_dir), None, 5)
     return se.rank_bands(hits).select("query_id", "rank", "vec_id", "score", "rank_score", "band")
@@ -463,7 +497,7 @@ def run_claim_search_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_escalation_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     c = complete(spark, base_dir)
-    return store_table(rp.escalation_queue(c, dt.provider_history(c)), "review_queue")
+    return replace_table(rp.escalation_queue(c, dt.provider_history(c)), "review_queue")
 
 
 def run_provider_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -488,7 +522,7 @@ GUIDES_T1 = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 def run_upsert_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     changes = read_table(spark, base_dir, "setting_changes")
     store_table(sn.rejected_setting_batches(changes), "rejected_setting_batches")
-    return store_table(sn.apply_setting_batches(changes), "app_settings")
+    return replace_table(sn.apply_setting_batches(changes), "app_settings")
 
 
 def run_guide_changes(spark: SparkSession, base_dir: str) -> DataFrame:

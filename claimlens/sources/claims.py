@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import schemas
-from claimlens.sources.tables import store_table
+from claimlens.sources.named import replace_table
 
 
 def read_claims_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -58,9 +58,9 @@ def validate_claims(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_claims_table(spark: SparkSession, feed_path: str) -> DataFrame:
     """Read the feed, validate it, store the quarantine and the typed claims table.
 
-    Returns the stored claims table.  Each run writes new snapshots, so rerunning
-    on the same feed writes the same rows.
+    Returns the stored claims table.  Each run replaces the tables claims_data and
+    claims_quarantine, so rerunning on the same feed leaves the same rows.
     """
     valid, quarantine = validate_claims(read_claims_feed(spark, feed_path))
-    store_table(quarantine, "claims_quarantine")
-    return store_table(valid, "claims")
+    replace_table(quarantine, "claims_quarantine")
+    return replace_table(valid, "claims_data")
