@@ -70,7 +70,7 @@ def provider_links_bounded(claims: DataFrame, min_shared: int = 3, busy: int = B
     sets = first.select("first", "busy", F.array().cast("array<string>").alias("chosen"))
     for _ in range(min_shared):
         later = F.filter("busy", lambda m: (F.size("chosen") == 0) | (m > F.array_max("chosen")))
-        sets = sets.select("first", "busy", "chosen", F.explode(later).alias("member")).select("first", "busy", F.array_append("chosen", "member").alias("chosen"))
+        sets = sets.select("first", "busy", "chosen", F.explode(later).alias("member")).select("first", "busy", F.array_append("chosen", F.col("member")).alias("chosen"))
     sets = sets.select("chosen", "first")
     least = sets.groupBy("chosen").agg(F.min("first").alias("a"))
     tied = sets.join(least, "chosen").where("first != a").select("a", F.col("first").alias("b")).distinct()
