@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.defaults import DEFAULT_NOW
@@ -24,24 +23,23 @@ def stream_analyze_claims(
 ) -> DataFrame:
     """Analyse each arriving claim once, from the logged replies, into an append-only sink.
 
-    Claim files are read as a stream with the declared schema.  A claim id
-    already in the sink (delivered again later) is skipped; each micro-batch
-    appends its rows in one folder named by the batch id, so replays add
-    nothing.  Runs until the files present are processed and returns the sink.
+    Claim files are read as a stream with the declared schema.  The stream's
+    state remembers every claim id, so a claim delivered again later is
+    dropped without a look at the sink; each micro-batch appends its rows in
+    one folder named by the batch id, so replays add nothing.  Runs until the
+    files present are processed and returns the sink.
     """
     stream = (
         spark.readStream.schema(schemas.CLAIMS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
+        .select("claim_id")
+        .dropDuplicates(["claim_id"])
     )
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        ids = batch.select("claim_id").distinct()
-        done = read_all_epochs(spark, sink_path, schemas.ANALYSIS).select("claim_id")
-        fresh_ids = ids.join(done, "claim_id", "left_anti")
-        relevant = replies.join(fresh_ids, "claim_id", "left_semi")
-        rows = analyze_claims(fresh_ids, relevant, now)
-        write_epoch(rows, sink_path, epoch_id)
+        relevant = replies.join(batch, "claim_id", "left_semi")
+        write_epoch(analyze_claims(batch, relevant, now), sink_path, epoch_id)
 
     query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(
         availableNow=True

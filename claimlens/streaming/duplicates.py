@@ -1,31 +1,25 @@
 """Duplicate billing over a stream of claim files, equal to the batch detector at every point.
 
-A late claim can slot in between two claims already seen and change which
-claim precedes which, so flags are kept per matching group and recomputed
-for the groups a micro-batch touches.  The claims seen so far are the state,
-stored as an append-only log with one folder per micro-batch; the flags are
-a snapshot per micro-batch: the previous flags of untouched groups plus the
-recomputed flags of touched groups.
+Claims that agree in member, provider, amount and codes form a group with a state of
+its own: the ids and times of its claims so far. A micro-batch reads the states of the
+groups it touches and nothing else. A late claim can slot in between two others and so
+change which claim a flagged one repeats; the new match is then written, and the latest
+one counts. A claim once flagged stays flagged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimlens import schemas
-from claimlens.operators.detectors import duplicate_billing
-from claimlens.sources.claims import distinct_claims
-from claimlens.streaming.epochs import read_all_epochs, read_latest_epoch, write_epoch
+from claimlens.streaming.epochs import read_all_epochs, write_epoch
 
-FLAGS = T.StructType([
-    T.StructField("claim_id", T.StringType()),
-    T.StructField("rule", T.StringType()),
-    T.StructField("evidence", T.StringType()),
-    T.StructField("matched_claim_id", T.StringType()),
-    T.StructField("group_key", T.StringType()),
-])
+MATCHES = "claim_id string, matched_claim_id string"
 
 
 def group_key() -> F.Column:
@@ -42,32 +36,51 @@ def group_key() -> F.Column:
     return F.when(complete, F.sha2(F.to_json(F.array(*parts)), 256))
 
 
+def matches(times: dict[str, int], longest: int) -> dict[str, str]:
+    """Each claim that comes at most ``longest`` microseconds after the one before it, with that one."""
+    order = sorted(times, key=lambda claim: (times[claim], claim))
+    return {b: a for a, b in zip(order, order[1:], strict=False) if times[b] - times[a] <= longest}
+
+
 def stream_duplicate_billing(
-    spark: SparkSession, source_dir: str, state_path: str, sink_path: str, checkpoint: str,
+    spark: SparkSession, source_dir: str, sink_path: str, checkpoint: str,
     hours: float = 24, files_per_batch: int = 1,
 ) -> DataFrame:
     """Run the stream to the end of the files present and return the current flags."""
+    longest = int(hours * 3600 * 1_000_000)
+
+    def extend(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        times = dict(zip(*state.get, strict=True)) if state.exists else {}
+        before = matches(times, longest)
+        for batch in batches:
+            times.update(zip(batch["claim_id"], batch["time"].tolist(), strict=True))
+        state.update((list(times), list(times.values())))
+        new = [pair for pair in matches(times, longest).items() if before.get(pair[0]) != pair[1]]
+        yield pd.DataFrame(new, columns=["claim_id", "matched_claim_id"])
+
     stream = (
         spark.readStream.schema(schemas.CLAIMS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
+    keyed = stream.select(group_key().alias("group_key"), "claim_id", F.unix_micros("claim_date").alias("time")).where("group_key is not null")
+    found = keyed.groupBy("group_key").applyInPandasWithState(
+        extend, MATCHES, "claims array<string>, times array<long>", "update", GroupStateTimeout.NoTimeout
+    )
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        keyed = batch.withColumn("group_key", group_key()).filter(F.col("group_key").isNotNull())
-        seen = read_all_epochs(spark, state_path, keyed.schema)
-        touched = keyed.select("group_key").distinct()
-        group_rows = seen.join(touched, "group_key", "left_semi").unionByName(keyed)
-        fresh = duplicate_billing(distinct_claims(group_rows), hours).join(
-            group_rows.select("claim_id", "group_key").dropDuplicates(["claim_id"]), "claim_id"
-        )
-        previous = read_latest_epoch(spark, sink_path, FLAGS, before=epoch_id)
-        flags = previous.join(touched, "group_key", "left_anti").unionByName(fresh.select(*FLAGS.fieldNames()))
-        write_epoch(keyed, state_path, epoch_id)
-        write_epoch(flags, sink_path, epoch_id)
-
-    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(
+        write_epoch(batch.withColumn("epoch", F.lit(epoch_id).cast("long")), sink_path, epoch_id)
+
+    query = found.writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
     ).start()
     query.awaitTermination()
-    return read_latest_epoch(spark, sink_path, FLAGS).drop("group_key")
+    return current_flags(spark, sink_path)
+
+
+def current_flags(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The flags in the sink, each with its latest match."""
+    written = read_all_epochs(spark, sink_path, f"{MATCHES}, epoch long")
+    latest = written.groupBy("claim_id").agg(F.max_by("matched_claim_id", "epoch").alias("matched_claim_id"))
+    evidence = F.concat(F.lit("repeats claim "), F.col("matched_claim_id"), F.lit(" with the same member, provider, amount and codes"))
+    return latest.select("claim_id", F.lit("duplicate_billing").alias("rule"), evidence.alias("evidence"), "matched_claim_id")
