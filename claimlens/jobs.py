@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from claimlens.plans import analysis as an
 from claimlens.plans import fraud_model as fm
 from claimlens.plans import guide_search as gq
 from claimlens.plans import guide_sync as gs
+from claimlens.plans import masking as mk
 from claimlens.plans import member_paths as mp
 from claimlens.plans import refresh as rf
 from claimlens.plans import reports as rp
@@ -130,6 +132,15 @@ def run_train_fraud_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return fm.train_fraud_classifier(claims(spark, base_dir))
 
 
+def run_publish_masked_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the masked claims table, with the secret in the setting spark.claimlens.maskingSecret.
+
+    Without that setting a new secret is drawn, and members' keys differ from those of other runs.
+    """
+    secret = spark.conf.get("spark.claimlens.maskingSecret", None) or secrets.token_hex(32)
+    return replace_table(mk.masked_claims(claims(spark, base_dir), secret.encode()), "masked_claims")
+
+
 def run_parse_model_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     from claimlens.functions.replies import parse_model_replies
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from claimlens import schemas
 from claimlens.operators.detectors import duplicate_billing
+from claimlens.operators.index import build_index
 from claimlens.plans.analysis import analyze_claims
+from claimlens.plans.guide_sync import knowledge_base_as_of
 from claimlens.sources.tables import read_table
 from claimlens.streaming.analyze import stream_analyze_claims
 from claimlens.streaming.duplicates import stream_duplicate_billing
+from claimlens.streaming.index_sync import stream_index_sync
 from tests.oracle import normalise
 
 
@@ -44,3 +47,29 @@ def test_analysis_resumes_without_loss_or_repeats(spark, sf001, scratch_dir):
         found = stream_analyze_claims(spark, source, replies, sink, checkpoint)
     wanted = analyze_claims(claims.where("claim_type != 'Dental' or claim_amount > 2000"), replies)
     assert normalise(found.collect()) == normalise(wanted.collect())
+
+
+def test_index_writes_changed_chunks_only(spark, scratch_dir):
+    """Guides made up for the test: one is changed in one of two sections, one is deleted, one comes back."""
+
+    def revision(path, number, *sections, deleted=False):
+        text = "Document ID: D\nType: Legal Guide\nTitle: T\n\n\n" + "\n\n".join(f"{i}. Part\n\n{s * 300}" for i, s in enumerate(sections, 1))
+        return (f"/g/{path}.txt", number, dt.datetime(2024, 1, number), None if deleted else text, len(text), deleted)
+
+    steps = [
+        [revision("a", 1, "one ", "two "), revision("b", 1, "three ")],
+        [revision("a", 2, "one ", "new ")],
+        [revision("b", 2, deleted=True), revision("a", 1, "late ")],
+        [revision("b", 3, "four ")],
+    ]
+    source, sink, checkpoint = (os.path.join(scratch_dir, name) for name in ("in", "out", "state"))
+    written, seen = [], []
+    for rows in steps:
+        seen += rows
+        spark.createDataFrame(rows, schemas.GUIDE_FILES).coalesce(1).write.mode("append").parquet(source)
+        found = stream_index_sync(spark, source, sink, checkpoint, compact_after=3)
+        wanted = build_index(knowledge_base_as_of(spark.createDataFrame(seen, schemas.GUIDE_FILES), None))
+        assert normalise(found.collect()) == normalise(wanted.select(*found.columns).collect())
+        written.append(spark.read.parquet(f"{sink}/changes/*").count())
+    first = written[0]
+    assert written[1] - first < first and written[2] > written[1] and os.path.exists(f"{sink}/whole/epoch-{2:012d}/_SUCCESS")
