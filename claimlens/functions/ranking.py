@@ -31,7 +31,7 @@ def rank_small(df: DataFrame, order: list[Column], rank_col: str = "rank") -> Da
 
 
 def rank_within(df: DataFrame, groups: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """1-based ranks in ``order`` inside each group of ``groups`` (empty: one global order).
+    """1-based ranks (long) in ``order`` inside each group of ``groups`` (empty: one global order).
 
     ``order`` must make rows unique within a group.  The rows are
     range-partitioned on (groups, order), numbered inside each partition, and
@@ -56,7 +56,7 @@ def rank_within(df: DataFrame, groups: list[str], order: list[Column], rank_col:
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
     return numbered.join(offsets, cond).select(
-        *cols, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col)
+        *cols, (F.col("_offset") + F.col("_local")).cast("long").alias(rank_col)
     )
 
 

@@ -26,11 +26,17 @@ from claimlens.operators import rings
 from claimlens.operators import search as se
 from claimlens.operators import traces as tr
 from claimlens.plans import analysis as an
+from claimlens.plans import audit_trail as at
+from claimlens.plans import calibration as cb
+from claimlens.plans import episodes as ep
 from claimlens.plans import fraud_model as fm
+from claimlens.plans import fraud_statistics as fs
 from claimlens.plans import guide_search as gq
 from claimlens.plans import guide_sync as gs
 from claimlens.plans import masking as mk
 from claimlens.plans import member_paths as mp
+from claimlens.plans import monitoring as mo
+from claimlens.plans import network_scores as ns
 from claimlens.plans import refresh as rf
 from claimlens.plans import reports as rp
 from claimlens.plans import screening as sc
@@ -132,6 +138,14 @@ def run_train_fraud_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     return fm.train_fraud_classifier(claims(spark, base_dir))
 
 
+def run_calibrate_fraud_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cb.calibrate_fraud_probability(claims(spark, base_dir), analysis(spark, base_dir))
+
+
+def run_fraud_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replace_table(fs.fraud_statistics(claims(spark, base_dir)), "fraud_statistics")
+
+
 def run_publish_masked_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the masked claims table, with the secret in the setting spark.claimlens.maskingSecret.
 
@@ -329,6 +343,14 @@ def run_referral_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return mp.referral_flows(claims(spark, base_dir))
 
 
+def run_treatment_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ep.treatment_episodes(claims(spark, base_dir))
+
+
+def run_fraud_network_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ns.fraud_network_scores(claims(spark, base_dir))
+
+
 def run_run_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored flags of all detectors."""
     tables = ["holidays", "providers", "provider_exclusions"]
@@ -409,6 +431,15 @@ def run_final_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.final_answers(read_table(spark, base_dir, "agent_traces"))
 
 
+def run_monitor_service(spark: SparkSession, base_dir: str) -> DataFrame:
+    return mo.monitor_service(read_table(spark, base_dir, "agent_traces"), replies(spark, base_dir), claims(spark, base_dir))
+
+
+def run_claim_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    uploads, traces = (read_table(spark, base_dir, name) for name in ("claim_uploads", "agent_traces"))
+    return at.claim_audit_trail(claims(spark, base_dir), uploads, replies(spark, base_dir), traces)
+
+
 # ------------------------------------------------------- guides and search
 
 

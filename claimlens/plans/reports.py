@@ -342,7 +342,7 @@ def provider_fraud_rates(
     agg = agg.withColumn("fraud_rate_pct", rounded_pct(F.col("fraud_cases"), F.col("total_claims")))
     order = [F.desc("fraud_cases"), F.asc("provider_id")]
     ranked = top_k(agg, order, k) if k is not None else rank_all(agg, order)
-    return ranked.select("provider_id", "total_claims", "fraud_cases", "fraud_rate_pct", "rank")
+    return ranked.select("provider_id", "total_claims", "fraud_cases", "fraud_rate_pct", F.col("rank").cast("int").alias("rank"))
 
 
 def detection_quality(complete: DataFrame) -> DataFrame:
