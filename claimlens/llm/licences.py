@@ -29,6 +29,11 @@ TEMPLATES = json.loads(files("claimlens.llm").joinpath("licences.json").read_tex
 MATCHES = "array<struct<template:string,coverage:double,start:long,end:long>>"
 
 
+def lowered(text: str) -> bytes:
+    """The text in lower case, with as many characters: only the dotted capital I would become two."""
+    return text.replace("\u0130", "i").lower().encode("utf-8", "replace") + b"\n"
+
+
 def template_table(spark: SparkSession) -> DataFrame:
     """The built-in wordings as a table with columns template and text."""
     return spark.createDataFrame(list(TEMPLATES.items()), "template string, text string")
@@ -70,7 +75,7 @@ class TemplateIndex:
     def __init__(self, templates: list[tuple[str, str]]):
         self.names, self.words, rows = [], [], []
         for name, text in templates:
-            body = Bytes([text.lower().encode("utf-8", "replace") + b"\n"])
+            body = Bytes([lowered(text)])
             words = body.hashes(*runs((LETTER | DIGIT)[body.data]))
             if len(words) >= RUN_WORDS:
                 rows += [(print_, len(self.names), place) for place, print_ in enumerate(run_hashes(words, RUN_WORDS).tolist())]
@@ -83,7 +88,7 @@ class TemplateIndex:
         self.template, self.place = np.array([r[1] for r in rows], np.int64), np.array([r[2] for r in rows], np.int64)
 
     def matches(self, texts: list[str], min_coverage: float) -> list[list[dict]]:
-        body = Bytes([t.lower().encode("utf-8", "replace") + b"\n" for t in texts])
+        body = Bytes([lowered(t) for t in texts])
         begin, end = runs((LETTER | DIGIT)[body.data])
         words = body.hashes(begin, end)
         first = np.searchsorted(begin, body.starts)
@@ -138,9 +143,8 @@ def with_licences(docs: DataFrame, templates: DataFrame, min_coverage: float = M
 
     ``docs`` has a column text; ``templates``, a small table, has template (its
     name) and text. A match has the template's name, the share of its words found in
-    order, and the range of characters from the first to the last of them, counted
-    in the lower-case text. Of templates that overlap in a text, the one that fits
-    best is given. Null and empty texts match nothing, nor do templates of
+    order, and the range of characters from the first to the last of them. Of templates
+    that overlap in a text, the one that fits best is given. Null and empty texts match nothing, nor do templates of
     fewer than three words. All rows and other columns are kept; a column named
     licences is replaced.
     """

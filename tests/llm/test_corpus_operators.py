@@ -176,6 +176,14 @@ def test_licences(spark, docs):
     assert found[0]["coverage"] > 0.95
 
 
+def test_licence_spans_count_characters_of_the_text():
+    text = "\u0130\u0130\u0130\u0130 \u0130stanbul, gro\u00dfe \u00c4nderung \U0001f600. All rights reserved. end"
+    index = licences.TemplateIndex(sorted(licences.TEMPLATES.items()))
+    (match,), again, none = index.matches([text, text, ""], 0.8)
+    assert text[match["start"] : match["end"]] == "All rights reserved"
+    assert again == [match] and none == []
+
+
 def test_reserved_rights_and_whole_licences():
     index = licences.TemplateIndex(sorted(licences.TEMPLATES.items()))
     names = ["Apache-2.0 text", "GPL-2.0 text", "GPL-3.0 text", "LGPL-3.0 text", "AGPL-3.0 text", "EPL-2.0", "BSL-1.0 text", "Zlib text"]
