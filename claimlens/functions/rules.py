@@ -67,19 +67,40 @@ def _quote(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _cue_sql(text: str, pattern: str) -> str:
-    lookbehind = "".join(f"(?<!\\b{n}\\s)" for n in NEGATIONS)
-    return f"coalesce({text} RLIKE {_quote('(?i)' + lookbehind + '(' + pattern + ')')}, false)"
+def _cue_pattern(pattern: str) -> str:
+    """``pattern`` unless directly negated; the negation is looked for only where the pattern matches."""
+    return f"(?i)(?={pattern})" + "".join(f"(?<!\\b{n}\\s)" for n in NEGATIONS)
 
 
-def _amount_sql(text: str) -> str:
+ANY_CUE = _cue_pattern("|".join(p for _, _, p, _ in LEXICON))
+
+
+def _literal_starts(pattern: str) -> list[str]:
+    """How the alternatives of ``pattern`` begin, up to their first group, class or optional letter."""
+    return [re.match(r"[a-z ]+(?![?])", a).group() for a in re.split(r"\|(?![^(]*\))", pattern)]
+
+
+def _cue_sql(text: str, lowered: str, pattern: str) -> str:
+    """Whether ``text`` has a cue; plain substring tests on the lower-cased text spare most texts the pattern."""
+    possible = " OR ".join(f"contains({lowered}, {_quote(s)})" for s in _literal_starts(pattern))
+    return f"coalesce(({possible}) AND {text} RLIKE {_quote(_cue_pattern(pattern))}, false)"
+
+
+def _amount_sql(text: str, lowered: str) -> str:
     billed = f"try_cast(regexp_replace(regexp_extract({text}, {_quote(r'(?i)billed[^$]{0,40}[$]([0-9][0-9,]*)')}, 1), ',', '') AS DOUBLE)"
     typical = f"try_cast(regexp_replace(regexp_extract({text}, {_quote(r'(?i)typical[^$]{0,40}[$]([0-9][0-9,]*)')}, 1), ',', '') AS DOUBLE)"
-    return f"coalesce({billed} >= 2 * {typical} AND {typical} > 0, false)"
+    return f"coalesce(contains({lowered}, 'typical') AND {billed} >= 2 * {typical} AND {typical} > 0, false)"
 
 
-def _text_hits(text: str):
-    return (lambda i: _cue_sql(text, LEXICON[i][2])), _amount_sql(text), _blank_sql(text)
+def _hits_sql(text: str) -> str:
+    """SQL for an array of one array: whether each cue, and last the amount rule, applies to ``text``."""
+    found = ", ".join(_cue_sql(text, "low", pattern) for _, _, pattern, _ in LEXICON)
+    return f"transform(array(lower({text})), low -> array({found}, {_amount_sql(text, 'low')}))"
+
+
+def _once_per_text(text: str, result) -> str:
+    """SQL for ``result(hit, amount)``, with every pattern evaluated at most once."""
+    return f"element_at(transform({_hits_sql(text)}, h -> {result(lambda i: f'h[{i}]', f'h[{len(LEXICON)}]')}), 1)"
 
 
 def _points_sql(hit, amount: str) -> str:
@@ -89,18 +110,18 @@ def _points_sql(hit, amount: str) -> str:
 
 
 def _scheme_sql(hit) -> str:
-    scores = []
-    for scheme in SCHEMES:
-        parts = [f"IF({hit(i)}, {pts}, 0)" for i, (_, s, _, pts) in enumerate(LEXICON) if s == scheme] or ["0"]
-        scores.append((scheme, " + ".join(parts)))
     # Highest score wins; ties go to the earlier scheme.
-    best = "greatest(" + ", ".join(s for _, s in scores) + ")"
-    cases = " ".join(f"WHEN ({s}) > 0 AND ({s}) = {best} THEN {_quote(name)}" for name, s in scores)
-    return f"CASE {cases} ELSE NULL END"
+    scores = []
+    for order, scheme in enumerate(SCHEMES):
+        parts = [f"IF({hit(i)}, {pts}, 0)" for i, (_, s, _, pts) in enumerate(LEXICON) if s == scheme]
+        if parts:
+            score = " + ".join(parts)
+            scores.append(f"named_struct('score', {score}, 'order', {-order}, 'name', IF({score} > 0, {_quote(scheme)}, NULL))")
+    return f"greatest({', '.join(scores)}).name"
 
 
 def _blank_sql(text: str) -> str:
-    return f"({text} IS NULL OR length(regexp_replace({text}, '(?U)\\\\s', '')) = 0)"
+    return f"({text} IS NULL OR NOT {text} RLIKE '(?U)\\\\S')"
 
 
 def _classify_from(hit, amount: str, blank: str) -> str:
@@ -131,20 +152,25 @@ def _extract_from(hit, amount: str, blank: str, text: str) -> str:
 
 def classify_sql(text: str = "text") -> str:
     """SQL for ``struct<is_fraudulent, fraud_probability, fraud_type, confidence>``; null for blank text."""
-    return _classify_from(*_text_hits(text))
+    return _once_per_text(text, lambda hit, amount: _classify_from(hit, amount, _blank_sql(text)))
 
 
 def extract_sql(text: str = "text") -> str:
     """SQL for ``struct<red_flags, suspicious_patterns, risk_score, affected_entities>``; null for blank text."""
-    return _extract_from(*_text_hits(text), text)
+    return _once_per_text(text, lambda hit, amount: _extract_from(hit, amount, _blank_sql(text), text))
+
 
+def explain_sql(
+    text: str = "text", is_fraudulent: str = "is_fraudulent", fraud_type: str = "fraud_type", any_cue: str | None = None
+) -> str:
+    """SQL for ``struct<explanation, evidence, recommendations>`` from text, verdict and scheme.
 
-def explain_sql(text: str = "text", is_fraudulent: str = "is_fraudulent", fraud_type: str = "fraud_type") -> str:
-    """SQL for ``struct<explanation, evidence, recommendations>`` from text, verdict and scheme."""
-    not_negated = "".join(f"(?<!\\b{n}\\s)" for n in NEGATIONS)
-    any_cue = "|".join(p for _, _, p, _ in LEXICON)
+    ``any_cue`` says whether the text has a cue, if that is known already.
+    """
+    any_cue = any_cue or f"exists(slice({_hits_sql(text)}[0], 1, {len(LEXICON)}), h -> h)"
     sentences = f"split({text}, '(?<=[.!?])\\\\s+')"
-    evidence = f"filter({sentences}, s -> s RLIKE {_quote('(?i)' + not_negated + '(' + any_cue + ')')})"
+    # A sentence has no cue that its text hasn't.
+    evidence = f"IF({any_cue}, filter({sentences}, s -> s RLIKE {_quote(ANY_CUE)}), cast(array() AS array<string>))"
     action_map = "map(" + ", ".join(f"{_quote(k)}, {_quote(v)}" for k, v in ACTIONS.items()) + ")"
     scheme = f"coalesce({fraud_type}, 'Unknown')"
     explanation = (
@@ -163,13 +189,12 @@ def explain_sql(text: str = "text", is_fraudulent: str = "is_fraudulent", fraud_
 
 def with_cue_hits(df: DataFrame, text: str = "text") -> DataFrame:
     """Add one boolean column per cue (and the amount and blank checks), each pattern evaluated once."""
-    hit, amount, blank = _text_hits(text)
-    return df.select(
+    return df.withColumn("_low", F.lower(text)).select(
         "*",
-        *[F.expr(hit(i)).alias(f"_h{i}") for i in range(len(LEXICON))],
-        F.expr(amount).alias("_hamt"),
-        F.expr(blank).alias("_hblank"),
-    )
+        *[F.expr(_cue_sql(text, "_low", pattern)).alias(f"_h{i}") for i, (_, _, pattern, _) in enumerate(LEXICON)],
+        F.expr(_amount_sql(text, "_low")).alias("_hamt"),
+        F.expr(_blank_sql(text)).alias("_hblank"),
+    ).drop("_low")
 
 
 _STAGED = ((lambda i: f"_h{i}"), "_hamt", "_hblank")
@@ -194,10 +219,11 @@ def extract_indicators(claims: DataFrame) -> DataFrame:
 def explain_decisions(claims: DataFrame) -> DataFrame:
     """Explanations of the rule classification for every distinct claim."""
     d = with_cue_hits(claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text")))
-    c = d.select("claim_id", "text", F.expr(_classify_from(*_STAGED)).alias("c")).select(
-        "claim_id", "text", F.col("c.is_fraudulent").alias("is_fraudulent"), F.col("c.fraud_type").alias("fraud_type")
+    any_cue = F.expr(" OR ".join(f"_h{i}" for i in range(len(LEXICON))))
+    c = d.select("claim_id", "text", any_cue.alias("any_cue"), F.expr(_classify_from(*_STAGED)).alias("c")).select(
+        "claim_id", "text", "any_cue", F.col("c.is_fraudulent").alias("is_fraudulent"), F.col("c.fraud_type").alias("fraud_type")
     )
-    return c.select("claim_id", F.expr(explain_sql("text")).alias("e")).select(
+    return c.select("claim_id", F.expr(explain_sql("text", any_cue="any_cue")).alias("e")).select(
         "claim_id", "e.explanation", "e.evidence", "e.recommendations"
     )
 

@@ -44,3 +44,26 @@ def test_sql_functions_agree_with_dataframe_rules(spark):
             assert (c["is_fraudulent"], c["fraud_type"], c["fraud_probability"]) == (
                 df[cid]["is_fraudulent"], df[cid]["fraud_type"], df[cid]["fraud_probability"]
             )
+
+
+def test_sql_functions_evaluate_each_pattern_once(spark):
+    rl.register_sql_functions(spark)
+    _claims(spark).createOrReplaceTempView("rule_claims")
+    for name in ("fraud_classify", "fraud_extract_indicators"):
+        plan = spark.sql(f"SELECT {name}(claim_text) AS c FROM rule_claims")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("early refills?") == 1
+
+
+def test_every_cue_is_found_in_any_case_unless_negated(spark):
+    # Made-up wordings, one or more per cue.
+    cues = [
+        ["coded HIGHER"], ["Upcoding"], ["each component billed", "unbundled"], ["no record of the visit", "never rendered"], ["duplicate charge"],
+        ["beyond clinical need"], ["paid for referral", "paid for referrals"], ["stolen ID"], ["Early Refill", "early refills"],
+        ["high volume of claims"], ["out-of-state", "different state"], ["well above the typical"], ["rare combination"],
+    ]
+    rows = [(i, text) for i, texts in enumerate(cues) for text in texts]
+    df = spark.createDataFrame(rows, "cue int, text string")
+    for r in rl.with_cue_hits(df).collect():
+        assert [i for i in range(len(cues)) if r[f"_h{i}"]] == [r["cue"]]
+    negated = df.selectExpr("cue", "concat('Without ', text) AS text")
+    assert not any(r[f"_h{i}"] for r in rl.with_cue_hits(negated).collect() for i in range(len(cues)))
