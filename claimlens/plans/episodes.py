@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.exact import cents
-from claimlens.operators.windows import neighbour_row, prefix_sums
+from claimlens.operators.windows import prefix_sums
 from claimlens.sources.claims import distinct_claims
+from claimlens.sources.tables import store_table
 
 DAY_MICROS = 86_400_000_000
 
@@ -25,16 +26,20 @@ def treatment_episodes(claims: DataFrame, gap_days: float = 30) -> DataFrame:
         "claim_date", F.col("provider_info.provider_id").alias("provider"), cents(F.col("claim_amount")).alias("amount"),
     ).where("diagnosis_code is not null")
     course = ["member_id", "diagnosis_code"]
-    visits = rows.groupBy(*course, "claim_date", "provider").agg(F.count("*").alias("claims"), F.sum("amount").alias("amount"))
-
-    times = neighbour_row(visits.select(*course, "claim_date").distinct(), course, "claim_date", ["claim_date"], [], "previous")
-    pause = F.unix_micros("claim_date") - F.unix_micros("previous.claim_date")
-    starts = times.where(F.col("previous").isNull() | (pause > int(gap_days * DAY_MICROS))).withColumn("episode", F.lit(1))
-    numbers = prefix_sums(starts, times, course, "claim_date", ["episode"], inclusive=True)
+    gap = int(gap_days * DAY_MICROS)
+    # Claims in one period of the gap's length belong together, so a course has at most one row per period and provider.
+    period = F.floor(F.unix_micros("claim_date") / F.lit(max(gap, 1)))
+    visits = rows.groupBy(*course, "provider", period.alias("period")).agg(
+        F.min("claim_date").alias("started_at"), F.max("claim_date").alias("ended_at"), F.count("*").alias("claims"), F.sum("amount").alias("amount")
+    )
+    in_order = Window.partitionBy(*course).orderBy("started_at", "provider")
+    last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(F.unix_micros("started_at") - F.unix_micros(last_end) <= gap, 0).otherwise(1)
+    numbered = visits.withColumn("starts", starts).withColumn("episode", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
 
     # First by provider, so that distinct providers are counted without gathering them.
-    by_provider = visits.join(numbers, [*course, "claim_date"]).groupBy(*course, "episode", "provider").agg(
-        F.min("claim_date").alias("started_at"), F.max("claim_date").alias("ended_at"), F.sum("claims").alias("claims"), F.sum("amount").alias("amount")
+    by_provider = numbered.groupBy(*course, "episode", "provider").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("claims").alias("claims"), F.sum("amount").alias("amount")
     )
     episodes = by_provider.groupBy(*course, "episode").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("claims").alias("claims"),
@@ -42,7 +47,8 @@ def treatment_episodes(claims: DataFrame, gap_days: float = 30) -> DataFrame:
     )
     # Lengths as instants after the epoch, since running sums go by time.
     length = F.timestamp_micros(F.unix_micros("ended_at") - F.unix_micros("started_at"))
-    episodes = episodes.withColumn("length", length)
+    # Stored, since the comparison of lengths reads the episodes several times.
+    episodes = store_table(episodes.drop("episode").withColumn("length", length), "treatment_episodes")
     lengths = episodes.groupBy("diagnosis_code", "length").agg(F.count("*").alias("shorter"))
     shorter = prefix_sums(lengths, lengths, ["diagnosis_code"], "length", ["shorter"], inclusive=False)
     totals = lengths.groupBy("diagnosis_code").agg(F.sum("shorter").alias("total"))
