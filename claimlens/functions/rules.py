@@ -249,6 +249,9 @@ def register_sql_functions(spark: SparkSession) -> None:
     )
 
 
+CUES = [(scheme, points, _literal_starts(pattern), re.compile(_cue_pattern(pattern))) for _, scheme, pattern, points in LEXICON]
+
+
 def rule_reply(prompt: str | None) -> str:
     """A local stand-in model: the classification of a prompt's text as a JSON reply."""
     if prompt is None:
@@ -257,9 +260,10 @@ def rule_reply(prompt: str | None) -> str:
     prompt = prompt.partition(CLAIM_MARK)[2] or prompt
     points = 0
     schemes: dict[str, int] = {}
-    for _, scheme, pattern, pts in LEXICON:
-        neg = "".join(f"(?<!\\b{n}\\s)" for n in NEGATIONS)
-        if re.search(f"(?i){neg}({pattern})", prompt):
+    # Letters outside ASCII can match ASCII ones in another case, so only plain text is tested for substrings first.
+    lowered = prompt.lower() if prompt.isascii() else None
+    for scheme, pts, starts, cue in CUES:
+        if (lowered is None or any(s in lowered for s in starts)) and cue.search(prompt):
             points += pts
             if scheme:
                 schemes[scheme] = schemes.get(scheme, 0) + pts
