@@ -1,20 +1,16 @@
 """Duplicate billing over a stream of claim files, equal to the batch detector at every point.
 
 Claims that agree in member, provider, amount and codes form a group with a state of
-its own: the ids and times of its claims so far. A micro-batch reads the states of the
-groups it touches and nothing else. A late claim can slot in between two others and so
-change which claim a flagged one repeats; the new match is then written, and the latest
-one counts. A claim once flagged stays flagged.
+its own: the ids and times of its claims so far, kept by a streaming aggregate. A
+micro-batch reads the states of the groups it touches and nothing else, and writes their
+matches. A late claim can slot in between two others and so change which claim a flagged
+one repeats; the latest match counts. A claim once flagged stays flagged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimlens import schemas
 from claimlens.streaming.epochs import read_all_epochs, write_epoch
@@ -36,10 +32,14 @@ def group_key() -> F.Column:
     return F.when(complete, F.sha2(F.to_json(F.array(*parts)), 256))
 
 
-def matches(times: dict[str, int], longest: int) -> dict[str, str]:
-    """Each claim that comes at most ``longest`` microseconds after the one before it, with that one."""
-    order = sorted(times, key=lambda claim: (times[claim], claim))
-    return {b: a for a, b in zip(order, order[1:], strict=False) if times[b] - times[a] <= longest}
+def matches(claims: Column, longest: int) -> Column:
+    """Each claim that comes at most ``longest`` microseconds after the one before it, with that one.
+
+    ``claims`` is an array of distinct structs of time and claim_id.
+    """
+    order = F.array_sort(claims)
+    pairs = F.arrays_zip(F.slice(order, 2, F.size(claims)).alias("later"), F.slice(order, 1, F.size(claims) - 1).alias("earlier"))
+    return F.filter(pairs, lambda pair: pair["later"]["time"] - pair["earlier"]["time"] <= longest)
 
 
 def stream_duplicate_billing(
@@ -49,23 +49,15 @@ def stream_duplicate_billing(
     """Run the stream to the end of the files present and return the current flags."""
     longest = int(hours * 3600 * 1_000_000)
 
-    def extend(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times = dict(zip(*state.get, strict=True)) if state.exists else {}
-        before = matches(times, longest)
-        for batch in batches:
-            times.update(zip(batch["claim_id"], batch["time"].tolist(), strict=True))
-        state.update((list(times), list(times.values())))
-        new = [pair for pair in matches(times, longest).items() if before.get(pair[0]) != pair[1]]
-        yield pd.DataFrame(new, columns=["claim_id", "matched_claim_id"])
-
     stream = (
         spark.readStream.schema(schemas.CLAIMS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
     keyed = stream.select(group_key().alias("group_key"), "claim_id", F.unix_micros("claim_date").alias("time")).where("group_key is not null")
-    found = keyed.groupBy("group_key").applyInPandasWithState(
-        extend, MATCHES, "claims array<string>, times array<long>", "update", GroupStateTimeout.NoTimeout
+    groups = keyed.groupBy("group_key").agg(F.collect_set(F.struct("time", "claim_id")).alias("claims")).where(F.size("claims") > 1)
+    found = groups.select(F.explode(matches(F.col("claims"), longest)).alias("pair")).select(
+        F.col("pair.later.claim_id").alias("claim_id"), F.col("pair.earlier.claim_id").alias("matched_claim_id")
     )
 
     def process(batch: DataFrame, epoch_id: int) -> None:
