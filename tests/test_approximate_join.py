@@ -1,5 +1,7 @@
 """The approximate vector join against the exact one."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +59,12 @@ def test_a_growing_table_is_searched_in_falling_shares(spark):
     table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)
     plans = [aj.plan_join(table.where(F.col("vec_id") < n)) for n in (250, 4000)]
     assert plans[1].visited / plans[1].anchors < 0.8 * plans[0].visited / plans[0].anchors
+
+
+def test_memory_for_many_anchors_is_bounded():
+    table, x = aj.anchors(16_384, 8), np.random.default_rng(8).normal(size=(2048, 8))
+    tracemalloc.start()
+    found = aj.nearest_anchors(x, table, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6 and found.shape == (2048, 8)
