@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimlens.sources.claims import distinct_claims
 from claimlens.sources.named import current_version, next_version
+from claimlens.sources.tables import store_table
 
 CUTOFF = dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc)
 #: The name under which the current model is stored.
@@ -32,8 +33,13 @@ def signs() -> Column:
     text = F.lower(F.concat_ws(" . ", "claim_text", "treatment_description"))
     # Ids and amounts stand in the texts too; their digits say nothing about other claims.
     words = F.filter(F.split(text, r"[^\p{L}]+"), lambda w: w != "")
-    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b))
+
+    def with_pairs(words: Column) -> Column:
+        following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+        return F.concat(words, F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b)))
+
+    # As a lambda's argument, the text is split once and not for each use of its words.
+    spoken = F.element_at(F.transform(F.array(words), with_pairs), 1)
 
     def sign(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}="), F.coalesce(value.cast("string"), F.lit("none")))
@@ -45,7 +51,7 @@ def signs() -> Column:
         sign("away", F.upper(F.trim("claimant_info.location")) != F.upper(F.trim("provider_info.location"))),
     )
     codes = F.transform(F.filter(F.coalesce("diagnosis_codes", F.array().cast("array<string>")), lambda c: c.isNotNull()), lambda c: F.concat(F.lit("code="), c))
-    return F.concat(words, pairs, others, codes)
+    return F.concat(spoken, others, codes)
 
 
 def train_fraud_model(claims: DataFrame, cutoff: dt.datetime = CUTOFF) -> str | None:
@@ -58,9 +64,11 @@ def train_fraud_model(claims: DataFrame, cutoff: dt.datetime = CUTOFF) -> str |
     if past.isEmpty():
         return None
     hashing = HashingTF(inputCol="signs", outputCol="features", numFeatures=HASHED_SIGNS, binary=True)
+    # The regression reads its input more than once.
+    learned = store_table(hashing.transform(past).select("features", "label"), "fraud_model_input")
     regression = LogisticRegression(regParam=PENALTY, maxIter=60, standardization=False)
     path = next_version(claims.sparkSession, MODEL)
-    PipelineModel([hashing, regression.fit(hashing.transform(past))]).write().save(path)
+    PipelineModel([hashing, regression.fit(learned)]).write().save(path)
     # Marks the version as complete, as Spark does for tables.
     claims.sparkSession.createDataFrame([(cutoff,)], "cutoff timestamp").write.mode("append").parquet(path)
     return path

@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from claimlens import schemas
 from claimlens.plans import fraud_model
 from claimlens.sources.tables import read_table
 
@@ -37,3 +38,10 @@ def test_odd_claims_and_the_stored_model(spark, scored, odd):
     scores = fraud_model.score_claims(spark, claims.union(blank))
     assert scores.where("fraud_probability between 0 and 1").count() == claims.select("claim_id").distinct().count() + 1
     assert {r["fraud_probability"] for r in fraud_model.train_fraud_classifier(claims.where(F.col("claim_date") >= F.lit(fraud_model.CUTOFF))).collect()} == {0.5}
+
+
+def test_texts_are_split_once(spark):
+    """Words and word pairs come from one pass over a text."""
+    claims = spark.createDataFrame([], schemas.CLAIMS)
+    plan = claims.select(fraud_model.signs().alias("signs"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("split(") == 1
