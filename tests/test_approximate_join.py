@@ -68,3 +68,13 @@ def test_memory_for_many_anchors_is_bounded():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100e6 and found.shape == (2048, 8)
+
+
+def test_choosing_the_best_scores_takes_one_copy_of_them():
+    scores = np.random.default_rng(9).normal(size=(500, 2000))
+    tracemalloc.start()
+    row, column = aj.best(scores, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * scores.nbytes
+    assert np.array_equal(np.sort(column.reshape(500, 3)), np.sort(np.argsort(-scores)[:, :3]))
