@@ -13,8 +13,9 @@ Scores are not calibrated probabilities:
 * the scheme with most points wins (ties in scheme order), ``None`` for a
   legitimate claim and ``Unknown`` for a fraudulent one without a scheme cue.
 
-All rules are SQL expressions, so they run inside whole-stage code
-generation and can be registered as SQL functions.
+All rules are SQL expressions, so they can be registered as SQL functions. Whole
+tables are first searched for the wording of all cues at once, in one pass over each
+text, as most texts have none of it and need no rule.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from __future__ import annotations
 import json
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.defaults import CLAIM_MARK, SCHEMES
@@ -39,13 +42,15 @@ LEXICON = [
     ("member identity mismatch", "Identity", r"identity (theft|mismatch)|stolen (id|identity)|does not match enrollment", 45),
     ("early or excessive refills", "Prescription", r"early refills?|many prescribers|multiple prescribers|doctor shopping", 45),
     ("unusual billing volume", None, r"unusual volume|high volume of claims", 20),
-    ("member and provider in different states", None, r"different states?|out[- ]of[- ]state", 20),
+    ("member and provider in different states", None, r"different states?|out of[- ]state|out-of[- ]state", 20),
     ("charge far above typical", None, r"far above typical|well above (the )?typical", 20),
     ("rare procedure combination", None, r"rare combination", 20),
 ]
 
 NEGATIONS = ["no", "not", "without", "never"]
 
+PARTS_PER_CORE = 4
+
 AMOUNT_RULE = "billed amount at least twice the typical amount"
 
 # Recommended actions per scheme, and for legitimate claims.
@@ -63,6 +68,10 @@ ACTIONS = {
 }
 
 
+# Ids of members, providers and diagnoses. The single letter in front lets a search pass over other text quickly.
+ENTITY = r"[MPI](?:(?<=M)EM|(?<=P)RV|(?<=I)CD)-[0-9]+"
+
+
 def _quote(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -77,7 +86,7 @@ ANY_CUE = _cue_pattern("|".join(p for _, _, p, _ in LEXICON))
 
 def _literal_starts(pattern: str) -> list[str]:
     """How the alternatives of ``pattern`` begin, up to their first group, class or optional letter."""
-    return [re.match(r"[a-z ]+(?![?])", a).group() for a in re.split(r"\|(?![^(]*\))", pattern)]
+    return [re.match(r"[a-z -]+(?![?])", a).group() for a in re.split(r"\|(?![^(]*\))", pattern)]
 
 
 def _cue_sql(text: str, lowered: str, pattern: str) -> str:
@@ -89,7 +98,7 @@ def _cue_sql(text: str, lowered: str, pattern: str) -> str:
 def _amount_sql(text: str, lowered: str) -> str:
     billed = f"try_cast(regexp_replace(regexp_extract({text}, {_quote(r'(?i)billed[^$]{0,40}[$]([0-9][0-9,]*)')}, 1), ',', '') AS DOUBLE)"
     typical = f"try_cast(regexp_replace(regexp_extract({text}, {_quote(r'(?i)typical[^$]{0,40}[$]([0-9][0-9,]*)')}, 1), ',', '') AS DOUBLE)"
-    return f"coalesce(contains({lowered}, 'typical') AND {billed} >= 2 * {typical} AND {typical} > 0, false)"
+    return f"coalesce(contains({lowered}, 'typical') AND contains({lowered}, 'billed') AND {billed} >= 2 * {typical} AND {typical} > 0, false)"
 
 
 def _hits_sql(text: str) -> str:
@@ -139,7 +148,7 @@ def _extract_from(hit, amount: str, blank: str, text: str) -> str:
     flags = [f"IF({hit(i)}, {_quote(label)}, NULL)" for i, (label, s, _, _) in enumerate(LEXICON) if s is not None]
     flags.append(f"IF({amount}, {_quote(AMOUNT_RULE)}, NULL)")
     patterns = [f"IF({hit(i)}, {_quote(label)}, NULL)" for i, (label, s, _, _) in enumerate(LEXICON) if s is None]
-    entities = f"array_distinct(regexp_extract_all({text}, {_quote(r'((MEM|PRV|ICD)-[0-9]+)')}, 1))"
+    entities = f"array_distinct(regexp_extract_all({text}, {_quote(ENTITY)}, 0))"
     risk = f"CAST(least(100, {_points_sql(hit, amount)}) / 100.0 AS DOUBLE)"
     return (
         f"CASE WHEN {blank} THEN NULL ELSE named_struct("
@@ -187,22 +196,43 @@ def explain_sql(
     )
 
 
+def may_have_cue(lowered: Column) -> Column:
+    """Whether a lower-cased text has the beginning of any cue or a typical amount; all are looked for in one pass."""
+    wording = "|".join(re.escape(s) for _, _, pattern, _ in LEXICON for s in _literal_starts(pattern)) + "|typical"
+
+    @F.arrow_udf("boolean")
+    def search(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, wording)
+
+    return search(lowered)
+
+
 def with_cue_hits(df: DataFrame, text: str = "text") -> DataFrame:
     """Add one boolean column per cue (and the amount and blank checks), each pattern evaluated once."""
-    return df.withColumn("_low", F.lower(text)).select(
+
+    def checked(rule: str) -> Column:
+        return F.expr(f"IF(_may, {rule}, false)")
+
+    return df.withColumn("_low", F.lower(text)).withColumn("_may", may_have_cue(F.col("_low"))).select(
         "*",
-        *[F.expr(_cue_sql(text, "_low", pattern)).alias(f"_h{i}") for i, (_, _, pattern, _) in enumerate(LEXICON)],
-        F.expr(_amount_sql(text, "_low")).alias("_hamt"),
+        *[checked(_cue_sql(text, "_low", pattern)).alias(f"_h{i}") for i, (_, _, pattern, _) in enumerate(LEXICON)],
+        checked(_amount_sql(text, "_low")).alias("_hamt"),
         F.expr(_blank_sql(text)).alias("_hblank"),
-    ).drop("_low")
+    ).drop("_low", "_may")
 
 
 _STAGED = ((lambda i: f"_h{i}"), "_hamt", "_hblank")
 
 
+def distinct_texts(claims: DataFrame) -> DataFrame:
+    """claim_id and text of every distinct claim, in several parts for each core: rules take long for few bytes."""
+    texts = claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text"))
+    return texts.repartition(PARTS_PER_CORE * claims.sparkSession.sparkContext.defaultParallelism, "claim_id")
+
+
 def classify_claims(claims: DataFrame) -> DataFrame:
     """Rule classification of every distinct claim: ``claim_id`` plus the four result fields."""
-    d = with_cue_hits(claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text")))
+    d = with_cue_hits(distinct_texts(claims))
     return d.select("claim_id", F.expr(_classify_from(*_STAGED)).alias("c")).select(
         "claim_id", "c.is_fraudulent", "c.fraud_probability", "c.fraud_type", "c.confidence"
     )
@@ -210,7 +240,7 @@ def classify_claims(claims: DataFrame) -> DataFrame:
 
 def extract_indicators(claims: DataFrame) -> DataFrame:
     """Rule indicators of every distinct claim."""
-    d = with_cue_hits(claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text")))
+    d = with_cue_hits(distinct_texts(claims))
     return d.select("claim_id", F.expr(_extract_from(*_STAGED, "text")).alias("x")).select(
         "claim_id", "x.red_flags", "x.suspicious_patterns", "x.risk_score", "x.affected_entities"
     )
@@ -218,7 +248,7 @@ def extract_indicators(claims: DataFrame) -> DataFrame:
 
 def explain_decisions(claims: DataFrame) -> DataFrame:
     """Explanations of the rule classification for every distinct claim."""
-    d = with_cue_hits(claims.dropDuplicates(["claim_id"]).select("claim_id", F.col("claim_text").alias("text")))
+    d = with_cue_hits(distinct_texts(claims))
     any_cue = F.expr(" OR ".join(f"_h{i}" for i in range(len(LEXICON))))
     c = d.select("claim_id", "text", any_cue.alias("any_cue"), F.expr(_classify_from(*_STAGED)).alias("c")).select(
         "claim_id", "text", "any_cue", F.col("c.is_fraudulent").alias("is_fraudulent"), F.col("c.fraud_type").alias("fraud_type")

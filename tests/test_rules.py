@@ -1,5 +1,7 @@
 """The rule backend on small claims built here, including negated cues and blank text."""
 
+from pyspark.sql import functions as F
+
 from claimlens.functions import rules as rl
 
 # Made-up claim narratives for the test.
@@ -67,3 +69,16 @@ def test_every_cue_is_found_in_any_case_unless_negated(spark):
         assert [i for i in range(len(cues)) if r[f"_h{i}"]] == [r["cue"]]
     negated = df.selectExpr("cue", "concat('Without ', text) AS text")
     assert not any(r[f"_h{i}"] for r in rl.with_cue_hits(negated).collect() for i in range(len(cues)))
+
+
+def test_few_claims_are_scored_on_every_core(spark):
+    claims = spark.createDataFrame([(str(i), "A routine visit.") for i in range(50)], "claim_id string, claim_text string")
+    for rule in (rl.classify_claims, rl.extract_indicators, rl.explain_decisions):
+        assert rule(claims).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert rule(claims.union(claims)).count() == 50
+
+
+def test_texts_are_searched_once_for_all_cues(spark):
+    texts = ["Upcoding.", "An OUT-OF-STATE visit", "typical", "walked out of the room", "A routine visit.", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in rows.select(rl.may_have_cue(F.lower("text"))).collect()] == [True, True, True, True, False, False, None]
